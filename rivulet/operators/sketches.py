@@ -43,18 +43,6 @@ def approx_quantiles(
     return agg.select(*group, *[c for c in agg.columns if c not in (*group, "_q")], *cols)
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], item: str, k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch[item].value_counts(dropna=True)
-        merged = counters.add(counts, fill_value=0).astype("int64")
-        if len(merged) > k:
-            cut = merged.nlargest(k + 1).iloc[-1]
-            merged = merged[merged > cut] - cut
-        counters = merged
-    yield pd.DataFrame({item: counters.index.astype(object), "est_n": counters.values.astype("int64")})
-
-
 def heavy_hitters(
     df: DataFrame, item: str, min_share: float = 0.01, error_share: float = 0.0005
 ) -> DataFrame:
@@ -72,7 +60,20 @@ def heavy_hitters(
     k = math.ceil(1 / error_share)
     keyed = df.where(F.col(item).isNotNull()).select(item)
     schema = f"`{item}` {keyed.schema[item].dataType.simpleString()}, est_n BIGINT"
-    summaries = keyed.mapInPandas(lambda it: _misra_gries(it, item, k), schema)
+
+    # Defined here so that it travels to the Python workers with the plan.
+    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[item].value_counts(dropna=True)
+            merged = counters.add(counts, fill_value=0).astype("int64")
+            if len(merged) > k:
+                cut = merged.nlargest(k + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            counters = merged
+        yield pd.DataFrame({item: counters.index.astype(object), "est_n": counters.values.astype("int64")})
+
+    summaries = keyed.mapInPandas(misra_gries, schema)
     estimates = summaries.groupBy(item).agg(F.sum("est_n").cast("bigint").alias("est_n"))
     total = keyed.agg(F.count(F.lit(1)).alias("_total"))
     return (

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import job_folder, table_path, use_utc
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.csv_files import parse_csv_lines
 from rivulet.sources.topic import decoded_readings
 
 READING_SCHEMA = (
@@ -53,6 +55,27 @@ def csv_lines_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream_table(spark, table_path(tables, "csv_drops"))
 
 
+READINGS_DIR = "landing/readings"
+MATCHES_DIR = "landing/matches"
+
+
+def csv_rows(spark: SparkSession, tables: str, folder: str, value_name: str) -> DataFrame:
+    """Parsed data rows of one CSV landing folder: ``dir, file_name, line_no, column_1, <value_name>, event_time``."""
+    lines = csv_lines(spark, tables).where(F.col("dir") == folder)
+    return parse_csv_lines(lines, value_name)
+
+
+def matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed rows of the second CSV feed, ``joined_value`` as the integer field."""
+    return csv_rows(spark, tables, MATCHES_DIR, "joined_value")
+
+
+def matches_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The second CSV feed's parsed rows as a stream."""
+    lines = csv_lines_stream(spark, tables).where(F.col("dir") == MATCHES_DIR)
+    return parse_csv_lines(lines, "joined_value")
+
+
 def listing(spark: SparkSession, tables: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, table_path(tables, "fs_listing"))
