@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,16 @@ def sink_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, table_path(tables, "sink_lines"))
 
 
+def run_tag() -> str:
+    """A short unique tag for names that must not clash between runs, such as memory tables."""
+    return uuid.uuid4().hex[:10]
+
+
+def job_base(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run of a job, under the session's shared folder."""
+    return job_folder(spark, label)
+
+
 def work(spark: SparkSession, label: str) -> tuple[str, str]:
     """A fresh (output folder, checkpoint folder) pair for one run of a job."""
     base = job_folder(spark, label)
