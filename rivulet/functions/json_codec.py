@@ -86,16 +86,25 @@ def decode_fields(value: Column, fields: Sequence[tuple[str, str]]) -> list[Colu
 
 
 PARSED = "_payload"
+_WRAPPED = "_wrapped"
+_FIELDS = "_fields"
 
 
 def with_parsed_payload(df, value_col: str = "value"):
     """Add the payload parsed once into a VARIANT column named :data:`PARSED`.
 
-    Reading fields from a separate projection keeps the parse from being
-    repeated per field: the optimizer does not inline an expensive
-    expression that several later expressions use.
+    The parse and the checks that read it sit in separate projections: the
+    optimizer does not merge a projection into one that would repeat an
+    expensive expression, so each payload is parsed once.
     """
-    return df.withColumn(PARSED, parse_object(payload_text(F.col(value_col))))
+    text = payload_text(F.col(value_col))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+    w = F.col(_WRAPPED)
+    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        w, "$[2]", "variant"
+    ).isNull()
+    payload = F.when(text.rlike(_STARTS_OBJECT) & whole, F.variant_get(w, "$[0]", "variant"))
+    return df.withColumn(_WRAPPED, wrapped).withColumn(PARSED, payload).drop(_WRAPPED)
 
 
 def parsed_fields(fields: Sequence[tuple[str, str]]) -> list[Column]:
@@ -104,6 +113,24 @@ def parsed_fields(fields: Sequence[tuple[str, str]]) -> list[Column]:
     return [typed_field(obj, name, kind).alias(name) for name, kind in fields]
 
 
+def decode_payload(
+    df, fields: Sequence[tuple[str, str]], keep: Sequence[str] = (), value_col: str = "value"
+):
+    """The declared ``fields`` of each row's JSON payload, followed by the ``keep`` columns.
+
+    One output row per input row.  The typed fields leave through a
+    generator (``explode`` of a one-element array): a later filter on a
+    decoded field is evaluated on the generator's output and is not pushed
+    below it, so the optimizer never copies the parse and the type checks
+    into a pushed-down filter.  Each payload is parsed and typed once, in
+    projections where common subexpressions are shared.
+    """
+    parsed = with_parsed_payload(df.select(value_col, *keep), value_col)
+    typed = parsed.select(F.struct(*parsed_fields(fields)).alias(_FIELDS), *keep)
+    rows = typed.select(F.explode(F.array(F.col(_FIELDS))).alias(_FIELDS), *keep)
+    return rows.select(*[F.col(_FIELDS)[name].alias(name) for name, _ in fields], *keep)
+
+
 def bad_payload_reason(value: Column) -> Column:
     """Why a binary payload is not a JSON object, or null when it is one."""
     text = payload_text(value)

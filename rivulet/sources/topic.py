@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json_codec import (
     bad_payload_reason,
+    decode_payload,
     encode_json,
-    parsed_fields,
-    with_parsed_payload,
 )
 from rivulet.sources.tables import read_table, stream_table
 
@@ -107,8 +106,7 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     One row per message; a payload that is not exactly one JSON object gives
     nulls in all three fields, and a field of the wrong JSON type gives null.
     """
-    parsed = with_parsed_payload(messages.select("value", *keep))
-    return parsed.select(*parsed_fields(READING_FIELDS), *keep)
+    return decode_payload(messages, READING_FIELDS, keep)
 
 
 def decoded_readings(messages: DataFrame) -> DataFrame:
