@@ -54,6 +54,21 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_OBJECT), parse_single_value(text))
 
 
+def with_parsed_object(df, text: Column, name: str):
+    """Add column ``name``: the JSON object in ``text`` as a VARIANT, null unless exactly one object.
+
+    Each row's text is parsed once.  The column leaves through a generator
+    (``explode`` of a one-element array, one row out per row in), so a
+    later filter on it, or on fields read from it, is evaluated above the
+    parse instead of being pushed below it with a copy of the parse.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
+    step = df.withColumn(_WRAPPED, wrapped)
+    step = step.withColumn(name, F.when(text.rlike(_STARTS_OBJECT), _whole_value(F.col(_WRAPPED))))
+    step = step.drop(_WRAPPED)
+    return step.withColumn(name, F.explode(F.array(F.col(name))))
+
+
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
@@ -90,21 +105,42 @@ _WRAPPED = "_wrapped"
 _FIELDS = "_fields"
 
 
-def with_parsed_payload(df, value_col: str = "value"):
+def _whole_value(wrapped: Column) -> Column:
+    """The first element of a sentinel-wrapped parse, or null unless the text was exactly one value."""
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def _reason(value: Column, text: Column, parsed: Column) -> Column:
+    """Why a payload is unusable, given its bytes, its text and its parsed single value."""
+    return (
+        F.when(value.isNull(), F.lit("null"))
+        .when(F.length(value) == 0, F.lit("empty"))
+        .when(~F.is_valid_utf8(value.cast("string")), F.lit("encoding"))
+        .when(parsed.isNull(), F.lit("malformed"))
+        .when(~text.rlike(_STARTS_OBJECT), F.lit("not_object"))
+    )
+
+
+def with_parsed_payload(df, value_col: str = "value", reason: str | None = None):
     """Add the payload parsed once into a VARIANT column named :data:`PARSED`.
 
     The parse and the checks that read it sit in separate projections: the
     optimizer does not merge a projection into one that would repeat an
-    expensive expression, so each payload is parsed once.
+    expensive expression, so each payload is parsed once.  With ``reason``,
+    a column of that name tells why the payload is unusable (see
+    :data:`BAD_PAYLOAD_REASONS`), null when it is a JSON object.
     """
-    text = payload_text(F.col(value_col))
+    value = F.col(value_col)
+    text = payload_text(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
-    w = F.col(_WRAPPED)
-    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
-        w, "$[2]", "variant"
-    ).isNull()
-    payload = F.when(text.rlike(_STARTS_OBJECT) & whole, F.variant_get(w, "$[0]", "variant"))
-    return df.withColumn(_WRAPPED, wrapped).withColumn(PARSED, payload).drop(_WRAPPED)
+    single = _whole_value(F.col(_WRAPPED))
+    cols = [F.when(text.rlike(_STARTS_OBJECT), single).alias(PARSED)]
+    if reason:
+        cols.append(_reason(value, text, single).alias(reason))
+    return df.withColumn(_WRAPPED, wrapped).select("*", *cols).drop(_WRAPPED)
 
 
 def parsed_fields(fields: Sequence[tuple[str, str]]) -> list[Column]:
@@ -114,9 +150,13 @@ def parsed_fields(fields: Sequence[tuple[str, str]]) -> list[Column]:
 
 
 def decode_payload(
-    df, fields: Sequence[tuple[str, str]], keep: Sequence[str] = (), value_col: str = "value"
+    df,
+    fields: Sequence[tuple[str, str]],
+    keep: Sequence[str] = (),
+    value_col: str = "value",
+    reason: str | None = None,
 ):
-    """The declared ``fields`` of each row's JSON payload, followed by the ``keep`` columns.
+    """The declared ``fields`` of each row's JSON payload, then ``reason`` if named, then ``keep``.
 
     One output row per input row.  The typed fields leave through a
     generator (``explode`` of a one-element array): a later filter on a
@@ -125,23 +165,22 @@ def decode_payload(
     into a pushed-down filter.  Each payload is parsed and typed once, in
     projections where common subexpressions are shared.
     """
-    parsed = with_parsed_payload(df.select(value_col, *keep), value_col)
-    typed = parsed.select(F.struct(*parsed_fields(fields)).alias(_FIELDS), *keep)
+    parsed = with_parsed_payload(df.select(value_col, *keep), value_col, reason)
+    extra = [F.col(reason)] if reason else []
+    typed = parsed.select(F.struct(*parsed_fields(fields), *extra).alias(_FIELDS), *keep)
     rows = typed.select(F.explode(F.array(F.col(_FIELDS))).alias(_FIELDS), *keep)
-    return rows.select(*[F.col(_FIELDS)[name].alias(name) for name, _ in fields], *keep)
+    names = [name for name, _ in fields] + ([reason] if reason else [])
+    return rows.select(*[F.col(_FIELDS)[name].alias(name) for name in names], *keep)
 
 
 def bad_payload_reason(value: Column) -> Column:
-    """Why a binary payload is not a JSON object, or null when it is one."""
+    """Why a binary payload is not a JSON object, or null when it is one.
+
+    A column expression for ad-hoc use; :func:`decode_payload` with
+    ``reason`` gives the same value while parsing each payload only once.
+    """
     text = payload_text(value)
-    parsed = parse_single_value(text)
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(F.length(value) == 0, F.lit("empty"))
-        .when(~F.is_valid_utf8(value.cast("string")), F.lit("encoding"))
-        .when(parsed.isNull(), F.lit("malformed"))
-        .when(~text.rlike(_STARTS_OBJECT), F.lit("not_object"))
-    )
+    return _reason(value, text, parse_single_value(text))
 
 
 # Time layout of encoded messages: microseconds, always UTC with a literal Z.

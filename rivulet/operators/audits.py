@@ -14,7 +14,7 @@ from rivulet.functions.json_codec import (
     PARSED,
     object_field,
     payload_text,
-    parse_object,
+    with_parsed_object,
 )
 from rivulet.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, parse_iso_time
 
@@ -26,7 +26,7 @@ EVENT_TIME_STATUSES = ("bad_message", "missing", "null", "unparsed", "ok")
 
 def event_time_status(messages: DataFrame, field: str = "event_time") -> DataFrame:
     """Messages per event-time status: bad message, field missing, JSON null, unparsable, ok."""
-    parsed = messages.select(parse_object(payload_text(F.col("value"))).alias(PARSED))
+    parsed = with_parsed_object(messages.select("value"), payload_text(F.col("value")), PARSED)
     value = object_field(F.col(PARSED), field)
     vtype = F.schema_of_variant(value)
     text = F.when(vtype == "STRING", F.try_variant_get(F.col(PARSED), f"$['{field}']", "string"))

@@ -21,7 +21,7 @@ from rivulet.operators.dedup import dedup_per_window, dedup_rows, windowed
 from rivulet.operators.joins import lookup_left_join, window_join
 from rivulet.operators.windows import count_per_window
 from rivulet.plans import common
-from rivulet.sources.topic import decode_readings, split_bad_messages
+from rivulet.sources.topic import decode_readings, split_bad_messages, tag_messages
 from rivulet.streaming.progress import keep_progress, progress_frame
 from rivulet.streaming.runner import await_drained, drain
 from rivulet.streaming.sinks import (
@@ -347,9 +347,12 @@ def malformed_message_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     tagged_schema = "partition INT, offset BIGINT, reason STRING"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_bad_messages(batch)
+        # Decode once per batch; both sinks read the persisted result.
+        tagged = tag_messages(batch).persist()
+        good, bad = split_bad_messages(tagged)
         bad.write.mode("overwrite").parquet(f"{base}/quarantine/{BATCH_COLUMN}={batch_id}")
         good.write.mode("overwrite").parquet(f"{base}/decoded/{BATCH_COLUMN}={batch_id}")
+        tagged.unpersist()
 
     query = topic.writeStream.foreachBatch(route).option("checkpointLocation", f"{base}/chk").trigger(
         availableNow=True

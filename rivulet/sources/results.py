@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_codec import JSON_WRITE_OPTIONS, parse_object, typed_field
+from rivulet.functions.json_codec import JSON_WRITE_OPTIONS, typed_field, with_parsed_object
 
 COMMIT_LOG = "_spark_metadata"
 
@@ -65,7 +65,8 @@ def is_log_file(file: Column) -> Column:
 
 def logged_files(lines: DataFrame) -> DataFrame:
     """Files a sink's commit log adds: ``sink, name, path, size`` (name is the path's last segment)."""
-    log = lines.where(is_log_file(F.col("file"))).select("sink", parse_object(F.col("line")).alias("_o"))
+    log_lines = lines.where(is_log_file(F.col("file"))).select("sink", "line")
+    log = with_parsed_object(log_lines, F.col("line"), "_o")
     entries = log.select(
         "sink",
         typed_field(F.col("_o"), "path", "string").alias("path"),
@@ -89,7 +90,7 @@ def committed_lines(lines: DataFrame) -> DataFrame:
 
 def result_rows(lines: DataFrame, fields=RESULT_FIELDS) -> DataFrame:
     """Rows of committed data lines that are exactly one JSON object, fields read by type."""
-    parsed = committed_lines(lines).select("sink", parse_object(F.col("line")).alias("_o"))
+    parsed = with_parsed_object(committed_lines(lines).select("sink", "line"), F.col("line"), "_o")
     return parsed.where(F.col("_o").isNotNull()).select(
         "sink", *[typed_field(F.col("_o"), n, k).alias(n) for n, k in fields]
     )
@@ -154,9 +155,8 @@ def _comparable(row: Column) -> Column:
 def nested_round_trip(lines: DataFrame, sink_prefix: str = "archive") -> DataFrame:
     """Decode data lines under :data:`NESTED_SCHEMA`, encode and decode again, and compare."""
     last_segment = F.element_at(F.split(F.regexp_replace("sink", "/+$", ""), "/"), -1)
-    data = lines.where(~is_log_file(F.col("file")) & last_segment.startswith(sink_prefix)).where(
-        parse_object(F.col("line")).isNotNull()
-    )
+    candidates = lines.where(~is_log_file(F.col("file")) & last_segment.startswith(sink_prefix))
+    data = with_parsed_object(candidates, F.col("line"), "_o").where(F.col("_o").isNotNull()).drop("_o")
     decoded = data.withColumn("_d", F.from_json("line", NESTED_SCHEMA, JSON_WRITE_OPTIONS))
     again = decoded.withColumn(
         "_e", F.from_json(F.to_json("_d", JSON_WRITE_OPTIONS), NESTED_SCHEMA, JSON_WRITE_OPTIONS)

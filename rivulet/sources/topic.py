@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_codec import (
-    bad_payload_reason,
     decode_payload,
     encode_json,
 )
@@ -114,10 +113,19 @@ def decoded_readings(messages: DataFrame) -> DataFrame:
     return decode_readings(messages).select(*READING_COLUMNS)
 
 
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Decoded readings with ``reason`` (null for a usable payload), partition and offset; one parse per message."""
+    return decode_payload(messages, READING_FIELDS, ("partition", "offset"), reason="reason")
+
+
 def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (good decoded readings, quarantined ``partition, offset, reason``)."""
-    tagged = messages.withColumn("reason", bad_payload_reason(F.col("value")))
-    good = decoded_readings(tagged.where(F.col("reason").isNull()))
+    """Split messages into (good decoded readings, quarantined ``partition, offset, reason``).
+
+    ``messages`` may also be the output of :func:`tag_messages`, for
+    example persisted once and routed to two sinks.
+    """
+    tagged = messages if "reason" in messages.columns else tag_messages(messages)
+    good = tagged.where(F.col("reason").isNull()).select(*READING_COLUMNS)
     bad = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
     return good, bad
 
