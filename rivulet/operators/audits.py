@@ -136,10 +136,9 @@ def lateness_profile(readings: DataFrame, arrival: str = "timestamp", event: str
         .groupBy(bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "bucket", "n", (F.col("n") / F.col("_total")).alias("share")
-    )
+    # One row per bucket: a handful of rows, so the total is summed over them first.
+    total = F.lit(counts.agg(F.sum("n")).first()[0])
+    return counts.select("bucket", "n", (F.col("n") / total).alias("share"))
 
 
 def lookup_conflicts(lookup: DataFrame, key: str = "column_1", value: str = "joined_value") -> DataFrame:

@@ -75,9 +75,5 @@ def heavy_hitters(
 
     summaries = keyed.mapInPandas(misra_gries, schema)
     estimates = summaries.groupBy(item).agg(F.sum("est_n").cast("bigint").alias("est_n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        estimates.crossJoin(F.broadcast(total))
-        .where(F.col("est_n") >= F.col("_total") * F.lit(min_share - error_share))
-        .select(item, "est_n")
-    )
+    total = F.lit(keyed.count())
+    return estimates.where(F.col("est_n") >= total * F.lit(min_share - error_share)).select(item, "est_n")
