@@ -78,28 +78,26 @@ def object_field(obj: Column, name: str) -> Column:
     return F.variant_get(obj, _path(name), "variant")
 
 
+def string_field(obj: Column, name: str) -> Column:
+    """A field's value when it is a JSON string, else null."""
+    vtype = F.schema_of_variant(object_field(obj, name))
+    return F.when(vtype == "STRING", F.try_variant_get(obj, _path(name), "string"))
+
+
 def typed_field(obj: Column, name: str, kind: str) -> Column:
     """Read a field as ``kind`` ('string', 'int', 'long' or 'timestamp'), null when it does not fit."""
-    value = object_field(obj, name)
-    vtype = F.schema_of_variant(value)
     if kind == "string":
-        return F.when(vtype == "STRING", F.try_variant_get(obj, _path(name), "string"))
+        return string_field(obj, name)
     if kind in ("int", "long"):
+        vtype = F.schema_of_variant(object_field(obj, name))
         return F.when(
             vtype.isin(*_INTEGER_TYPES), F.try_variant_get(obj, _path(name), _SQL_TYPE[kind])
         )
     if kind == "timestamp":
-        text = F.when(vtype == "STRING", F.try_variant_get(obj, _path(name), "string"))
-        return parse_iso_time(text)
+        return parse_iso_time(string_field(obj, name))
     raise ValueError(f"unsupported field kind: {kind}")
 
 
-def decode_fields(value: Column, fields: Sequence[tuple[str, str]]) -> list[Column]:
-    """Columns for each declared ``(name, kind)`` field of a binary or text JSON payload."""
-    obj = parse_object(payload_text(value))
-    return [typed_field(obj, name, kind).alias(name) for name, kind in fields]
-
-
 PARSED = "_payload"
 _WRAPPED = "_wrapped"
 _FIELDS = "_fields"
@@ -143,12 +141,6 @@ def with_parsed_payload(df, value_col: str = "value", reason: str | None = None)
     return df.withColumn(_WRAPPED, wrapped).select("*", *cols).drop(_WRAPPED)
 
 
-def parsed_fields(fields: Sequence[tuple[str, str]]) -> list[Column]:
-    """Declared fields read from the :data:`PARSED` column."""
-    obj = F.col(PARSED)
-    return [typed_field(obj, name, kind).alias(name) for name, kind in fields]
-
-
 def decode_payload(
     df,
     fields: Sequence[tuple[str, str]],
@@ -166,10 +158,30 @@ def decode_payload(
     projections where common subexpressions are shared.
     """
     parsed = with_parsed_payload(df.select(value_col, *keep), value_col, reason)
-    extra = [F.col(reason)] if reason else []
-    typed = parsed.select(F.struct(*parsed_fields(fields), *extra).alias(_FIELDS), *keep)
+    obj = F.col(PARSED)
+    extra = [reason] if reason else []
+    # Times are read as text first and parsed in the next projection, so the
+    # text is extracted once rather than once per use in the time checks.
+    raw = parsed.select(
+        *[
+            (string_field(obj, name) if kind == "timestamp" else typed_field(obj, name, kind)).alias(name)
+            for name, kind in fields
+        ],
+        *extra,
+        *keep,
+    )
+    typed = raw.select(
+        F.struct(
+            *[
+                (parse_iso_time(F.col(name)) if kind == "timestamp" else F.col(name)).alias(name)
+                for name, kind in fields
+            ],
+            *extra,
+        ).alias(_FIELDS),
+        *keep,
+    )
     rows = typed.select(F.explode(F.array(F.col(_FIELDS))).alias(_FIELDS), *keep)
-    names = [name for name, _ in fields] + ([reason] if reason else [])
+    names = [name for name, _ in fields] + extra
     return rows.select(*[F.col(_FIELDS)[name].alias(name) for name in names], *keep)
 
 
