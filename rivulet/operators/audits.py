@@ -136,8 +136,7 @@ def lateness_profile(readings: DataFrame, arrival: str = "timestamp", event: str
         .groupBy(bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # One row per bucket: a handful of rows, so the total is summed over them first.
-    total = F.lit(counts.agg(F.sum("n")).first()[0])
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select("bucket", "n", (F.col("n") / total).alias("share"))
 
 

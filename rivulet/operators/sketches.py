@@ -75,5 +75,5 @@ def heavy_hitters(
 
     summaries = keyed.mapInPandas(misra_gries, schema)
     estimates = summaries.groupBy(item).agg(F.sum("est_n").cast("bigint").alias("est_n"))
-    total = F.lit(keyed.count())
+    total = keyed.agg(F.count(F.lit(1))).scalar()
     return estimates.where(F.col("est_n") >= total * F.lit(min_share - error_share)).select(item, "est_n")
