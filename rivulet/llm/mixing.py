@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table, stored
+from rivulet.llm.tables import packed, read_table, stored, unpacked
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -83,9 +83,11 @@ def plan_mix(sized: DataFrame, key: str = "doc_id", seed: int = 11, weights=WEIG
     plan = sized.sparkSession.createDataFrame(
         planned, "source string, source_size long, target double, certain int, chance double, rest double"
     )
+    plan = F.broadcast(plan)  # has passed through the driver, so it fits
     ranked = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
         plan["source"], "size", "rest", _rank(F.col(key), F.col("chance"), seed).alias("rank")
-    ).withColumn("bucket", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)).cast("int"))
+    )
+    ranked = ranked.withColumn("bucket", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)).cast("int"))
     by_rank = Window.partitionBy("source").orderBy("bucket")
     filled = ranked.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("n"))
     reached = filled.withColumn("upto", F.sum("n").over(by_rank)).withColumn("before", F.col("upto") - F.col("n"))
@@ -111,7 +113,7 @@ def plan_mix(sized: DataFrame, key: str = "doc_id", seed: int = 11, weights=WEIG
 
 def with_copies(documents: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """``documents`` with ``copies``, how often the mix takes each, and its source's figures."""
-    p = plan.withColumnRenamed("source", "_source")
+    p = F.broadcast(plan.withColumnRenamed("source", "_source"))  # one row per source
     drawn = (_rank(F.col(key), F.col("chance"), seed) <= F.col("cut")).cast("int")
     return (
         documents.join(p, documents["source"].eqNullSafe(p["_source"]))
@@ -127,9 +129,8 @@ def sized_documents(documents: DataFrame) -> DataFrame:
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns."""
-    taken = with_copies(documents, plan_mix(sized_documents(documents)))
-    repeated = taken.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[documents[c] for c in documents.columns])
+    taken = with_copies(packed(documents, "doc_id", "source"), plan_mix(sized_documents(documents)))
+    return unpacked(taken.filter("copies > 0").select("_document", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table, stored
+from rivulet.llm.tables import packed, read_table, stored, unpacked
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -131,7 +131,8 @@ def judged(counted: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """Only the documents that pass, with their own columns."""
-    return judged(stored(measured(documents), "measured-documents")).filter("kept").select(*documents.columns)
+    counted = measured(packed(documents, "text", "lang", "source")).drop("text")
+    return unpacked(judged(stored(counted, "measured-documents")).filter("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import job_folder, table_path
 
@@ -22,3 +23,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = job_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def packed(documents: DataFrame, *columns: str) -> DataFrame:
+    """Each row whole in ``_document`` beside copies of the ``columns`` a step needs.
+
+    A step can then add columns of its own, whatever names the table has.
+    """
+    return documents.select(F.struct("*").alias("_document"), *columns)
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The whole rows that :func:`packed` put away."""
+    return rows.select("_document.*")
