@@ -16,8 +16,10 @@ one entry each, ordered by text; an empty table gives an empty output.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,11 @@ from rivulet.session import job_folder
 
 BLOCK = 4096
 PACK_IDS = 262_144
-CACHED_PIECES = 400_000
+#: pieces remembered at most, and those that stay when there are more: the first ones seen, which are the common ones
+CACHED_PIECES, COMMON_PIECES = 350_000, 200_000
+#: white space as the tokenizer sees it, and a text's pieces: a word with its space, or white space
+SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 PACKS = "part int, pack int, first_id long, bits int, doc_ids array<long>, ends array<long>, offsets array<long>, packed binary"
 
 
@@ -72,35 +78,42 @@ def unpack_ids(packed: bytes, bits: int, offsets: list[int], start: int, end: in
 class PieceEncoder:
     """Encodes texts through a byte-level BPE tokenizer, each distinct piece once.
 
-    This kind of tokenizer always splits before a single space between two
-    other characters, so the pieces between such spaces can be encoded apart.
-    Texts with white space beside a space are encoded as a whole.
+    This kind of tokenizer never joins characters across the start of a word and
+    its leading space, so texts are cut there and the pieces encoded apart.  New
+    pieces go to the tokenizer together, one a line, which saves most of the
+    cost of a call; the id of the line end then separates them again.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes | None] = {}
+        self.line_end = self._ids("\n")[0]
+        self.known: dict[str, bytes] = {}
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
+        words = [p for p in pieces if not p.isspace() or p.strip(SPACES)]
+        self.known.update({p: self._ids(p).tobytes() for p in pieces.difference(words)})
+        for start in range(0, len(words), 5000):
+            some = words[start : start + 5000]
+            ids = self._ids("\n".join(some))
+            ends = [*np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
+            self.known.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, [0, *[e + 1 for e in ends]], ends, strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        split = [text.split(" ") for text in texts]
-        known = self.known
-        new = [p for p in {p for pieces in split for p in pieces[1:]} if p not in known]
-        apart = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(apart, self._direct([" " + p for p in apart]), strict=True))
-        heads = self._direct([pieces[0] for pieces in split])
         encoded = []
-        for text, pieces, head in zip(texts, split, heads, strict=True):
-            rest = [known[p] for p in pieces[1:]]
-            whole = rest and (None in rest or not pieces[0] or pieces[0][-1].isspace())
-            encoded.append(self._direct([text])[0] if whole else head + b"".join(rest))
+        for text in texts:
+            if len(self.known) > CACHED_PIECES:
+                self.known = dict(islice(self.known.items(), COMMON_PIECES))
+            known = self.known
+            pieces = PIECE.findall(text)
+            new = {p for p in pieces if p not in known}
+            if new:
+                self._learn(new)
+            encoded.append(b"".join([known[p] for p in pieces]))
         return encoded
 
 
@@ -121,8 +134,8 @@ def _packs(tokenizer_json, end_id: int, bits: int):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [c.split()[0] for c in PACKS.split(", ")])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                piece = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 64):
+                piece = batch.slice(start, 64)
                 texts = [t or "" for t in piece.column("text").to_pylist()]
                 for doc, encoded in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
                     ids.append(encoded + end)
