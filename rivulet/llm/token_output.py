@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -35,9 +36,9 @@ BLOCK = 4096
 PACK_IDS = 262_144
 #: pieces remembered at most, and those that stay when there are more: the first ones seen, which are the common ones
 CACHED_PIECES, COMMON_PIECES = 350_000, 200_000
-#: white space as the tokenizer sees it, and a text's pieces: a word with its space, or white space
+#: white space as the tokenizer sees it, and a text's pieces: a word with its space, a full stop or comma after it, or white space
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+PIECE = re.compile(f" ?[A-Za-z]+(?=[.,](?:[{SPACES}]|$))| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 PACKS = "part int, pack int, first_id long, bits int, doc_ids array<long>, ends array<long>, offsets array<long>, packed binary"
 
 
@@ -117,11 +118,17 @@ class PieceEncoder:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for each Python worker, so that later tasks find the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _packs(tokenizer_json, end_id: int, bits: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json.value)
+        encoder = _encoder(tokenizer_json.value)
         part, number, first = TaskContext.get().partitionId(), 0, 0
         ids: list[bytes] = []
         docs: list[int | None] = []
