@@ -234,8 +234,8 @@ def near_duplicate_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = stored(sized.join(blocks, "component").select("row", F.col("node").alias("set_id"), F.col("component").alias("cluster"), own.alias("own"), "blocks"), "cluster-members")
-    # equal rows have one key, and only one of them is needed
-    found = texts.select("row", "text").join(members, "row").dropDuplicates(["set_id"])
+    # sorted on both sides at every size, as members grow with documents; equal rows have one key, and one of them is enough
+    found = texts.select("row", "text").hint("merge").join(members, "row").dropDuplicates(["set_id"])
     met = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "text")
     links = met.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high").mapInArrow(_verified, "a long, b long")
