@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.batches import runs
 from rivulet.llm.components import connected_components
 from rivulet.llm.tables import read_table, stored, unpacked
 
@@ -150,22 +151,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns], ["row", "doc_id", "n_shingles", "set_id", "keys", "counts"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[list[dict]]:
-    """Rows of sorted batches, one list for each run of equal values in ``names``."""
-    run, last = [], None
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            for row in batch.slice(start, 500).to_pylist():
-                key = [row[n] for n in names]
-                if key != last and run:
-                    yield run
-                    run = []
-                last = key
-                run.append(row)
-    if run:
-        yield run
-
-
 def _stars(nodes: list[int], label: np.ndarray) -> list[tuple[int, int]]:
     """Every node with the least node of its label, where that is another one."""
     least: dict[int, int] = {}
@@ -180,7 +165,7 @@ def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in _runs(batches, "key"):
+    for run in runs(batches, "key"):
         if len(run) > 1:
             counts = [np.frombuffer(r["counts"], "<u2") for r in run]
             pairs = _stars([r["set_id"] for r in run], linked_groups(np.array([r["n_shingles"] for r in run]), counts))
@@ -189,7 +174,7 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in _runs(batches, "cluster", "low", "high"):
+    for run in runs(batches, "cluster", "low", "high"):
         sets = [shingles(r["text"]) for r in run]
         sizes = np.array([len(s) for s in sets])
 
