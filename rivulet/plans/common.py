@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.session import job_folder, table_path, use_utc
+from rivulet.session import job_folder, table_path, use_stream_settings, use_utc
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.sources.csv_files import parse_csv_lines
 from rivulet.sources.topic import decoded_readings
@@ -19,6 +19,7 @@ READING_SCHEMA = (
 
 def prepare(spark: SparkSession) -> None:
     use_utc(spark)
+    use_stream_settings(spark)
 
 
 def topic(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from rivulet.operators.dedup import dedup_per_window, dedup_rows, windowed
 from rivulet.operators.joins import lookup_left_join, window_join
 from rivulet.operators.windows import count_per_window
 from rivulet.plans import common
+from rivulet.session import path_exists
 from rivulet.sources.topic import decode_readings, split_bad_messages, tag_messages
 from rivulet.streaming.progress import keep_progress, progress_frame
 from rivulet.streaming.runner import await_drained, drain
@@ -217,17 +218,14 @@ def archive_topic_parquet(spark: SparkSession, tables: str) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*cols).dropDuplicates(position)
-        try:
+        if path_exists(spark, out):
             written = spark.read.schema(ARCHIVE_SCHEMA).parquet(out)
-        except Exception:
-            written = None
-        if written is not None:
             dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
             known = [d for d in dates if d is not None]
             scope = F.col("event_date").isin(known) if known else F.lit(False)
             if None in dates:
                 scope = scope | F.col("event_date").isNull()
-            fresh = fresh.join(written.where(scope).select(*position, "event_date"), [*position, "event_date"], "left_anti")
+            fresh = fresh.join(written.where(scope).select(*position), position, "left_anti")
         fresh.write.mode("append").partitionBy("event_date").parquet(out)
 
     query = (
@@ -330,10 +328,9 @@ def topic_latest_per_key_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def _latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
     """The greatest table version written under ``path`` (optionally below a batch id)."""
-    try:
-        versions = spark.read.parquet(path).select("version").distinct()
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    versions = spark.read.parquet(path).select("version").distinct()
     if below is not None:
         versions = versions.where(F.col("version") < below)
     top = versions.agg(F.max("version")).first()[0]
@@ -399,9 +396,10 @@ def processing_time_trigger(spark: SparkSession, tables: str, intervals=(0, 1, 5
 
 
 def console_sink(spark: SparkSession, tables: str) -> DataFrame:
-    """Print each micro-batch of decoded messages to the terminal, untruncated; report its progress."""
+    """Print the hourly message counts after each micro-batch, in full; report the query's progress."""
     keep_progress(spark)
-    query = console_writer(common.readings_stream(spark, tables)).trigger(availableNow=True).start()
+    counts = count_per_window(common.readings_stream(spark, tables), size="1 hour", slide="1 hour")
+    query = console_writer(counts, mode="complete").trigger(availableNow=True).start()
     await_drained(query)
     return progress_frame(spark, query)
 

@@ -15,6 +15,27 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def use_stream_settings(spark: SparkSession) -> None:
+    """Settings that every job reads before it starts.
+
+    Stream state is kept by RocksDB, on disk and outside the JVM's heap, and rows
+    of a session are merged in each task before they are shuffled.  JSON objects
+    that repeat a field name are read, with its last value.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; any failure to look is raised."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that jobs write their outputs and stream checkpoints under.
 

@@ -83,8 +83,8 @@ def memory_writer(df: DataFrame, name: str, mode: str = "complete") -> DataStrea
     return df.writeStream.format("memory").queryName(name).outputMode(mode)
 
 
-def console_writer(df: DataFrame, mode: str = "append", rows: int = 20) -> DataStreamWriter:
-    """Print each micro-batch to the terminal, untruncated."""
+def console_writer(df: DataFrame, mode: str = "append", rows: int = 2**31 - 1) -> DataStreamWriter:
+    """Print each micro-batch to the terminal, all rows in full; they pass through the driver, so send small results."""
     return (
         df.writeStream.format("console")
         .option("truncate", False)
