@@ -21,9 +21,9 @@ from rivulet.operators.dedup import dedup_per_window, dedup_rows, windowed
 from rivulet.operators.joins import lookup_left_join, window_join
 from rivulet.operators.windows import count_per_window
 from rivulet.plans import common
-from rivulet.session import path_exists
-from rivulet.sources.topic import decode_readings, split_bad_messages, tag_messages
-from rivulet.streaming.progress import keep_progress, progress_frame
+from rivulet.session import path_exists, stored_bytes
+from rivulet.sources.topic import decode_readings, decoded_readings, split_bad_messages, tag_messages
+from rivulet.streaming.progress import keep_progress, progress_frame, sampled_sizes
 from rivulet.streaming.runner import await_drained, drain
 from rivulet.streaming.sinks import (
     BATCH_COLUMN,
@@ -190,12 +190,41 @@ def daily_active_keys_enriched(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archive_topic_json(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive every decoded message as JSON lines; the checkpoint lets a restart resume."""
-    out, chk = common.work(spark, "archive_topic_json")
-    drain(json_writer(common.readings_stream(spark, tables), out, chk))
+    """Archive every decoded message as JSON lines; the checkpoint lets a restart resume.
+
+    While it runs, the sizes of checkpoint and output are sampled into a table beside them.
+    """
+    base = common.job_base(spark, "archive_topic_json")
+    out, chk = f"{base}/out", f"{base}/chk"
+    query = json_writer(common.readings_stream(spark, tables), out, chk).trigger(availableNow=True).start()
+    sampled_sizes(spark, query, chk, out).write.parquet(f"{base}/sizes")
     return read_json_result(spark, out, READING_SCHEMA)
 
 
+GROWTH_SCHEMA = "batch_id BIGINT, messages BIGINT, checkpoint_bytes BIGINT, output_bytes BIGINT"
+
+
+def archive_growth(messages: DataFrame, base: str) -> DataFrame:
+    """Archive a stream of topic messages as JSON lines under ``base``; one row per batch with the sizes after it.
+
+    Sizes are measured between a batch's last write and the next batch.  Every
+    batch has its own folders, written anew if it runs again, so a restart
+    repeats neither messages nor rows of the report.
+    """
+    spark = messages.sparkSession
+    out, chk, report = f"{base}/out", f"{base}/chk", f"{base}/growth"
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        part = f"{BATCH_COLUMN}={batch_id}"
+        decoded_readings(batch).write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(f"{out}/{part}")
+        taken = spark.read.text(f"{out}/{part}").count()
+        row = (batch_id, taken, stored_bytes(spark, chk), stored_bytes(spark, out))
+        spark.createDataFrame([row], GROWTH_SCHEMA).write.mode("overwrite").parquet(f"{report}/part={batch_id}")
+
+    drain(messages.writeStream.foreachBatch(archive).option("checkpointLocation", chk))
+    return spark.read.schema(GROWTH_SCHEMA).parquet(f"{report}/part=*")
+
+
 ARCHIVE_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, column_1 STRING, "
     "column_2 INT, event_time TIMESTAMP, event_date DATE"
@@ -405,9 +434,10 @@ def console_sink(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sink_by_format(spark: SparkSession, tables: str) -> DataFrame:
-    """Start decoded messages into a memory table and a Parquet folder by format name; report what each wrote.
+    """Start hourly message counts into a memory table and a Parquet folder by format name; report what each wrote.
 
-    The topic format needs Spark's Kafka connector and a broker, so it is
+    A memory table lives in the driver, so counts of closed hours go there and
+    not the messages.  The topic format needs Spark's Kafka connector and a broker, so it is
     started only when servers are configured.
     """
     keep_progress(spark)
@@ -415,11 +445,10 @@ def sink_by_format(spark: SparkSession, tables: str) -> DataFrame:
     for form in ("memory", "parquet"):
         out, chk = common.work(spark, f"sink_by_format_{form}")
         target = "sink_memory_" + common.run_tag() if form == "memory" else out
-        query = sink_writer(
-            common.readings_stream(spark, tables), form, path=target, checkpoint=chk, available_now=True
-        ).start()
+        counts = count_per_window(common.readings_stream(spark, tables), size="1 hour", delay="2 minutes")
+        query = sink_writer(counts, form, path=target, checkpoint=chk, available_now=True).start()
         await_drained(query)
-        written = spark.table(target) if form == "memory" else spark.read.schema(READING_SCHEMA).parquet(out)
+        written = spark.table(target) if form == "memory" else spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
         progress = progress_frame(spark, query)
         rows.append((form, target, progress.count(), written.count()))
     return spark.createDataFrame(rows, "format STRING, target STRING, batches BIGINT, rows_written BIGINT")

@@ -36,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Summed lengths of all files below ``path``, 0 while it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(hadoop_path).getLength() if files.exists(hadoop_path) else 0
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that jobs write their outputs and stream checkpoints under.
 
