@@ -63,8 +63,9 @@ def heavy_hitters(
 
     # Defined here so that it travels to the Python workers with the plan.
     def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        counters, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
+            rows += len(batch)
             counts = batch[item].value_counts(dropna=True)
             merged = counters.add(counts, fill_value=0).astype("int64")
             if len(merged) > k:
@@ -72,8 +73,11 @@ def heavy_hitters(
                 merged = merged[merged > cut] - cut
             counters = merged
         yield pd.DataFrame({item: counters.index.astype(object), "est_n": counters.values.astype("int64")})
+        # the null item holds the number of rows, so that the total needs no second pass
+        yield pd.DataFrame({item: pd.Series([None], dtype=object), "est_n": [rows]})
 
     summaries = keyed.mapInPandas(misra_gries, schema)
     estimates = summaries.groupBy(item).agg(F.sum("est_n").cast("bigint").alias("est_n"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
-    return estimates.where(F.col("est_n") >= total * F.lit(min_share - error_share)).select(item, "est_n")
+    total = estimates.where(F.col(item).isNull()).agg(F.max("est_n")).scalar()
+    kept = F.col(item).isNotNull() & (F.col("est_n") >= total * F.lit(min_share - error_share))
+    return estimates.where(kept).select(item, "est_n")

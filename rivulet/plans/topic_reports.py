@@ -153,7 +153,8 @@ def sampled_message_preview(
     spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
     """A seeded Bernoulli sample of decoded messages, each row kept with probability ``fraction``."""
-    rows = common.readings(spark, tables).sample(withReplacement=False, fraction=fraction, seed=seed)
+    messages = common.topic(spark, tables, ["value", "partition", "offset"])
+    rows = decode_readings(messages.sample(withReplacement=False, fraction=fraction, seed=seed))
     return rows.select("partition", "offset", "column_1", "column_2", "event_time")
 
 

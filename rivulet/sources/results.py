@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_codec import JSON_WRITE_OPTIONS, typed_field, with_parsed_object
+from rivulet.session import path_exists
 
 COMMIT_LOG = "_spark_metadata"
 
@@ -34,17 +35,21 @@ RESULT_FIELDS = (
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, recursively, as ``sink, file, line_no, line``.
 
-    Hidden and underscore-prefixed folders such as the commit log are
-    included.  Blank lines are kept; reading never stops early.
+    Data files are read whether or not the commit log lists them.  The log is
+    included; DataFrame readers skip its folder wherever it is named, so its
+    small files are read by Hadoop's text input.  Blank lines are kept.
     """
     root = folder.rstrip("/")
     files = (
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)
         .format("text")
-        .load(root)
+        .load(f"{root}/*")
         .select(F.col("_metadata.file_path").alias("_path"), "value")
     )
+    if path_exists(spark, f"{root}/{COMMIT_LOG}"):
+        log = spark.sparkContext.wholeTextFiles(f"{root}/{COMMIT_LOG}/*")
+        files = files.union(spark.createDataFrame(log, "_path STRING, value STRING"))
     rel = F.regexp_extract("_path", r"^.*?" + _escape(root.split("://")[-1].lstrip("/")) + r"/(.*)$", 1)
     text = F.regexp_replace("value", "\\n\\z", "")
     return files.select(

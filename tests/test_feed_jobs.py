@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.csv_text import bad_line_reason
 from rivulet.plans import common, feed_jobs, stream_jobs
+from rivulet.sources.results import folder_lines, is_log_file, result_rows
+from rivulet.streaming.runner import drain
+from rivulet.streaming.sinks import json_writer
 
 START = dt.datetime(2024, 3, 4, 12)
 
@@ -104,6 +107,16 @@ def test_archive_grows_with_every_batch_and_a_restart_adds_no_row(spark, tables)
     assert sizes == sorted(set(sizes)) and all(r["checkpoint_bytes"] > 0 for r in rows)
 
 
+def test_folder_lines_hold_the_commit_log(spark):
+    out, checkpoint = common.work(spark, "lines")
+    source = common.job_base(spark, "lines-source")
+    spark.createDataFrame([("a", 1), ("b", 2)], "column_1 string, column_2 int").write.parquet(source)
+    drain(json_writer(feed_jobs.stream_table(spark, source), out, checkpoint))
+    lines = folder_lines(spark, out)
+    assert lines.where(is_log_file(F.col("file"))).count() > 0
+    assert {(r["column_1"], r["column_2"]) for r in result_rows(lines).collect()} == {("a", 1), ("b", 2)}
+
+
 def test_archive_and_sinks_by_format(spark, tables):
     archived = stream_jobs.archive_topic_json(spark, tables)
     assert Counter(map(tuple, archived.collect())) == Counter(map(tuple, common.readings(spark, tables).select(*archived.columns).collect()))

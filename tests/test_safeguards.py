@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.csv_text import field_count
+from rivulet.functions.csv_text import has_fields
 from rivulet.functions.sizes import size_label
 from rivulet.plans import common, stream_jobs
 from rivulet.session import path_exists
@@ -27,7 +27,7 @@ def test_missing_version_is_none_and_unreadable_one_raises(spark, tmp_path):
 
 def test_long_quoted_field_is_counted(spark):
     line = spark.range(1).select(F.concat(F.lit('"'), F.repeat(F.lit("a,"), 50_000), F.lit('",5,x')).alias("line"))
-    assert line.select(field_count(F.col("line"))).first()[0] == 3
+    assert tuple(line.select(*[has_fields(F.col("line"), n) for n in (2, 3, 4)]).first()) == (False, True, False)
 
 
 def test_large_sizes_are_rounded_exactly(spark):
