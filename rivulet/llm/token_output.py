@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from rivulet.llm.tables import read_table
 from rivulet.session import job_folder
@@ -39,6 +40,13 @@ CACHED_PIECES, COMMON_PIECES = 350_000, 200_000
 #: white space as the tokenizer sees it, and a text's pieces: a word with its space, a full stop or comma after it, or white space
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f" ?[A-Za-z]+(?=[.,](?:[{SPACES}]|$))| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: a word of Latin letters, which the tokenizer never cuts
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: pieces of texts that are looked up together
+TOGETHER = 100_000
+#: the letter for each byte in a byte-level vocabulary: itself where it is printable, else the next one from U+0100 on
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(0x100 + i) for i, b in enumerate(sorted({*range(256)} - _PRINTED))}
 PACKS = "part int, pack int, first_id long, bits int, doc_ids array<long>, ends array<long>, offsets array<long>, packed binary"
 
 
@@ -81,40 +89,58 @@ class PieceEncoder:
 
     This kind of tokenizer never joins characters across the start of a word and
     its leading space, so texts are cut there and the pieces encoded apart.  New
-    pieces go to the tokenizer together, one a line, which saves most of the
-    cost of a call; the id of the line end then separates them again.
+    pieces of many texts go to the tokenizer together, one a line, which saves
+    most of the cost of a call; the id of the line end then separates them again.
+    Plain words need no further cutting, so they go straight to the merges,
+    spelled in the letters that stand for bytes in the vocabulary.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.line_end = self._ids("\n")[0]
+        self.merges = Tokenizer.from_str(tokenizer_json)
+        self.merges.encode_special_tokens = True
+        self.merges.pre_tokenizer = Split(BYTE_LETTERS[ord("\n")], "isolated")
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _word_ids(self, text: str) -> np.ndarray:
+        spelled = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
+
     def _learn(self, pieces: set[str]) -> None:
-        words = [p for p in pieces if not p.isspace() or p.strip(SPACES)]
-        self.known.update({p: self._ids(p).tobytes() for p in pieces.difference(words)})
-        for start in range(0, len(words), 5000):
-            some = words[start : start + 5000]
-            ids = self._ids("\n".join(some))
-            ends = [*np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
-            self.known.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, [0, *[e + 1 for e in ends]], ends, strict=False))
+        words = [p for p in pieces if PLAIN_WORD.fullmatch(p)]
+        others = pieces.difference(words)
+        blank = [p for p in others if p.isspace() and not p.strip(SPACES)]
+        self.known.update({p: self._ids(p).tobytes() for p in blank})
+        for lines, encode in ((words, self._word_ids), (list(others.difference(blank)), self._ids)):
+            for start in range(0, len(lines), 5000):
+                some = lines[start : start + 5000]
+                ids = encode("\n".join(some))
+                ends = (4 * np.append(np.flatnonzero(ids == self.line_end), len(ids))).tolist()
+                octets = ids.tobytes()
+                self.known.update((p, octets[a:b]) for p, a, b in zip(some, [0, *[e + 4 for e in ends]], ends, strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        encoded = []
-        for text in texts:
+        encoded: list[bytes] = []
+        waiting: list[list[str]] = []
+        length = 0
+        for number, text in enumerate(texts, 1):
+            waiting.append(PIECE.findall(text))
+            length += len(waiting[-1])
+            if length < TOGETHER and number < len(texts):
+                continue
             if len(self.known) > CACHED_PIECES:
                 self.known = dict(islice(self.known.items(), COMMON_PIECES))
-            known = self.known
-            pieces = PIECE.findall(text)
-            new = {p for p in pieces if p not in known}
+            new = set().union(*waiting).difference(self.known)
             if new:
                 self._learn(new)
-            encoded.append(b"".join([known[p] for p in pieces]))
+            encoded += [b"".join(map(self.known.__getitem__, pieces)) for pieces in waiting]
+            waiting, length = [], 0
         return encoded
 
 
