@@ -15,6 +15,7 @@ from rivulet.operators import storage
 from rivulet.plans import common
 from rivulet.sources import results
 from rivulet.sources.csv_files import bad_csv_lines
+from rivulet.sources.files import file_metadata
 
 
 def checkpoint_growth_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -253,3 +254,8 @@ SELECT coalesce(p.sink, l.sink) AS sink, coalesce(p.file, l.file) AS file, l.fil
        p.file IS NOT NULL AS present, coalesce(p.lines, 0) AS lines, coalesce(p.bytes, 0) AS bytes, l.logged_size
 FROM present p FULL JOIN logged l ON p.sink = l.sink AND p.file = l.file
 """
+
+
+def folder_tree_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Size and number of files at every path below a real folder, as it lies in storage now."""
+    return storage.tree_usage(file_metadata(spark, root))
