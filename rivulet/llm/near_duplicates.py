@@ -73,8 +73,10 @@ def shingles(text: str | None) -> np.ndarray:
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    # beyond 4096 bytes of one word the multipliers are mixed anew, so that places still count
-    weight = _PLACE[place % 4096] if lengths.max() <= 4096 else _mixed(_PLACE[place % 4096] + (place // 4096).astype(np.uint64))
+    weight = _PLACE[place % 4096]
+    # beyond 4096 bytes of one word the multipliers are mixed anew, so that places still count; those before stay as in any other text
+    far = np.flatnonzero(place >= 4096)
+    weight[far] = _mixed(weight[far] + (place[far] // 4096).astype(np.uint64))
     words = _mixed(np.add.reduceat(_BYTE[letters] * weight, first) + lengths.astype(np.uint64))
     size = min(WORDS, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)

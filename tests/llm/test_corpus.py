@@ -34,6 +34,13 @@ def test_near_duplicates_form_classes(documents):
     assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0, 7: 7, 8: 8}
 
 
+def test_a_very_long_word_changes_only_its_own_shingles():
+    text = " ".join(prose(1, 200))
+    alone, longer = near_duplicates.shingles(text), near_duplicates.shingles(f"{text} {'x' * 5000}")
+    assert len(longer) == len(alone) + 1 and np.isin(alone, longer).all()
+    assert near_duplicates.shingles("x" * 5000 + "ab") != near_duplicates.shingles("x" * 5000 + "ba")
+
+
 def test_r_tree_loses_no_link():
     draw = np.random.default_rng(4)
     base = draw.integers(0, 2**63, 150, np.uint64)
