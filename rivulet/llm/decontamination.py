@@ -123,13 +123,9 @@ def with_benchmark_hits(texts: DataFrame, items: DataFrame, window: int = WINDOW
     return found
 
 
-def clean_documents(documents: DataFrame, items: DataFrame, least_words: int = 5) -> DataFrame:
-    """``documents`` without those that hold a passage of an item.
-
-    Items below ``least_words`` words are left out, as such phrases occur in any text.
-    """
-    long_enough = items.filter(F.regexp_count("text", F.lit(r"\S+")) >= least_words)
-    return unpacked(with_benchmark_hits(packed(documents, "text"), long_enough).filter(F.size("hit_words") == 0))
+def clean_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``documents`` without those that hold a passage of an item, however short the item is."""
+    return unpacked(with_benchmark_hits(packed(documents, "text"), items).filter(F.size("hit_words") == 0))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_phrase_search_finds_every_occurrence():
     assert {(0, 1), (12, 13), (24, 25), (2, 12), (3, 13), (4, 14), (14, 24), (26, 36)} <= found
 
 
+def test_documents_with_short_items_are_removed(spark):
+    items = spark.createDataFrame([(1, "f(a,b)=a*b+c*d-e/f"), (2, "水的沸点是多少？"), (3, "boiling point"), (4, None)], "item_id long, text string")
+    texts = ["so f(a,b) = a*b + c*d - e/f holds", "Q: 水的沸点是多少？ A: 100", "the boiling point of water", "the point of boiling water"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in decontamination.clean_documents(documents, items).collect()] == [3]
+
+
 def test_targets_share_the_excess():
     plan = mixing.source_targets([("a", 10), ("b", 100), (None, 100)])
     assert plan[0] == ("a", 10, 20.0)
