@@ -59,7 +59,7 @@ def feistel_place(number: Column, rows: Column, seed: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: tuple[str, ...] = (), seed: int = 7) -> DataFrame:
-    """``rows`` with ``shard`` and ``slot``; pass narrow rows, they are shuffled once.
+    """``rows`` with ``shard`` and ``slot``; all columns are shuffled once, so pass only those needed.
 
     ``ties`` are further columns that order rows with equal keys.
     """
@@ -84,9 +84,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: tuple
     )
 
 
-def write_shards(documents: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write ``documents`` as one folder per shard, rows of each file in slot order."""
-    placed = documents.join(shards.select(key, "shard", "slot"), key)
+def write_shards(documents: DataFrame, shards: int, path: str, key: str = "doc_id", ties: tuple[str, ...] = ("text",), seed: int = 7) -> None:
+    """Write ``documents`` as one folder per shard, rows of each file in slot order.
+
+    The documents themselves are numbered, so each is written once, whatever its key.
+    """
+    placed = assign_shards(documents, shards, key, ties, seed)
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

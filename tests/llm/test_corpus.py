@@ -99,6 +99,15 @@ def test_shards_are_even_and_reproducible(spark):
     assert sorted(slot * 8 + shard for _, shard, slot in placed) == list(range(1003))
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, None), (2, "d")]
+    path = str(tmp_path / "shards")
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), 2, path)
+    written = spark.read.parquet(path).collect()
+    assert sorted(map(str, [(r["doc_id"], r["text"]) for r in written])) == sorted(map(str, rows))
+    assert sorted(r["slot"] * 2 + r["shard"] for r in written) == list(range(6))
+
+
 @pytest.mark.parametrize("bits", [3, 13, 16, 17])
 def test_packed_ids_are_read_back(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 9001).astype("<u4")
