@@ -160,3 +160,21 @@ def test_licence_is_inherited_from_the_nearest_folder(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.txt", "text"), (3, "c/y.txt", None), (4, None, "Licensed under CC BY-NC 4.0.")]
     found = {r["doc_id"]: r["license"] for r in licenses.with_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {1: "MIT", 2: "MIT", 3: None, 4: "CC-BY-NC-4.0"}
+
+
+def test_licence_notices_that_wrap_or_stand_in_long_lines(spark):
+    gnu = """ * This file is part of Foo.
+ *
+ * Foo is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    long_line = " ".join([*prose(1, 300), "Licensed under the Apache License, Version 2.0", *prose(2, 300)])
+    texts = {
+        "a/x.c": f"/*\n{gnu}\n */\nint main;", "b/x.py": "# SPDX-License-Identifier: GPL-2.0-or-later\n", "c/x.js": long_line, "d/y": "none",
+        "d/LICENSE": "Permission is hereby granted, free of\ncharge, to any person obtaining a\ncopy of this software", "e/x": "a driving license is needed",
+    }
+    files = spark.createDataFrame(list(enumerate(texts)), "doc_id long, path string")
+    files = files.join(spark.createDataFrame(list(texts.items()), "path string, text string"), "path")
+    found = {r["path"]: r["license"] for r in licenses.with_licenses(files).collect()}
+    assert found == {"a/x.c": "GPL-3.0", "b/x.py": "GPL-2.0", "c/x.js": "Apache-2.0", "d/y": "MIT", "d/LICENSE": "MIT", "e/x": None}
