@@ -9,9 +9,8 @@ rendered so far then becomes a finished sample, and the new output starts the
 next one, in which only the new turn is located.  So every assistant text is
 under the loss mask of exactly one sample.
 
-A sample holds at most ``TURNS`` turns; a longer conversation continues in further
-samples.  That bounds the rendering of prefixes, and the parts of one long
-conversation are formatted by different tasks.
+Prefixes always start at the first turn, so every turn is rendered with its whole
+history.  The time for a conversation thus grows with the square of its length.
 
 Defined results for odd rows: a null role or text is an empty one; turns are in
 order of their number, nulls first, ties by role and text, and repeated rows are
@@ -23,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.batches import runs
 
-TURNS = 64
 PROBE = "\ue000"  # a private-use character
 LEARNED = "assistant"
-SAMPLES = "part long, number int, formatted string, rewritten boolean, turns array<struct<role:string,start:int,end:int>>"
+SAMPLES = "number int, formatted string, rewritten boolean, turns array<struct<role:string,start:int,end:int>>"
 
 #: the template's own control strings; in a text they get a backslash after their first character
 _CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]|TURN\b))")
@@ -42,6 +41,7 @@ _ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]|TURN\b))")
 Template = Callable[[list[tuple[str, str]]], str]
 
 
+@lru_cache(maxsize=4096)  # each prefix holds the texts of the one before
 def escaped(text: str) -> str:
     return _CONTROL.sub(r"\1\\\2\3", text)
 
@@ -85,26 +85,19 @@ def located_turns(turns: list[tuple[str, str]], template: Template) -> Iterator[
 def formatted_conversations(turns: DataFrame, template: Template = instruction_template) -> DataFrame:
     """Samples of the conversations in ``turns`` (conv_id, turn, role, text)."""
     id_type = turns.schema["conv_id"].dataType.simpleString()
-    part = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-1)).cast("long")
     ordered = (
-        turns.select("conv_id", part.alias("part"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
     )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.list_(pa.struct([("role", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))]
-        last, number = None, 0
-        for run in runs(batches, "conv_id", "part", most=TURNS):
-            key = (run[0]["conv_id"], run[0]["part"])
-            number = number if key == last else 0
-            last = key
-            for output, rewritten, found in located_turns([(r["role"], r["text"]) for r in run], template):
-                spans = [{"role": r, "start": a, "end": b} for r, a, b in found]
-                values = [key[1], number, output, rewritten, spans]
-                columns = [pa.array([key[0]], pa.int64()), *[pa.array([v], k) for v, k in zip(values, kinds, strict=True)]]
-                yield pa.RecordBatch.from_arrays(columns, ["conv_id", "part", "number", "formatted", "rewritten", "turns"])
-                number += 1
+        for run in runs(batches, "conv_id"):
+            for number, (output, rewritten, found) in enumerate(located_turns([(r["role"], r["text"]) for r in run], template)):
+                values = [run[0]["conv_id"], number, output, rewritten, [{"role": r, "start": a, "end": b} for r, a, b in found]]
+                columns = [pa.array([v], k) for v, k in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["conv_id", "number", "formatted", "rewritten", "turns"])
 
     return ordered.mapInArrow(render, f"conv_id {id_type}, {SAMPLES}")
 
@@ -116,7 +109,7 @@ def conversation_digests(samples: DataFrame) -> DataFrame:
     the running sums are kept, however long a conversation is.
     """
     id_type = samples.schema["conv_id"].dataType.simpleString()
-    ordered = samples.repartition("conv_id").sortWithinPartitions("conv_id", "part", "number")
+    ordered = samples.repartition("conv_id").sortWithinPartitions("conv_id", "number")
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,6 +156,15 @@ def test_each_answer_is_learned_once_when_history_is_rewritten():
     assert chat.unescaped(chat.escaped(r"</s>[INST] <\/s> ok [/INST]")) == r"</s>[INST] <\/s> ok [/INST]"
 
 
+def test_long_conversations_keep_their_history(spark):
+    # the turns are made up for the test
+    turns = [("system", "be brief"), *[(("user", "assistant")[i % 2], f"text {i}") for i in range(150)]]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    (sample,) = chat.formatted_conversations(rows).collect()
+    assert sample["formatted"] == chat.instruction_template(turns)
+    assert [(t["role"], sample["formatted"][t["start"] : t["end"]]) for t in sample["turns"]] == turns
+
+
 def test_licence_is_inherited_from_the_nearest_folder(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.txt", "text"), (3, "c/y.txt", None), (4, None, "Licensed under CC BY-NC 4.0.")]
     found = {r["doc_id"]: r["license"] for r in licenses.with_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
