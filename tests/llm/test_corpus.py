@@ -136,6 +136,18 @@ def test_personal_data_in_fixed_formats(spark):
     ]
 
 
+def test_personal_data_without_its_usual_marks(spark):
+    draw = random.Random(6)
+    rows = []
+    for i in range(240):  # the numbers and keys are made up for the test
+        phone, key = f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}", "".join(draw.choices("0123456789abcdef", k=24))
+        shown = [f"call +1 {phone} now", f'token = "{key}"', f"call {phone} now", f"my key is AKIA{key[:16].upper()} ok", "on 2024-05-17 we met"][i % 5]
+        rows.append((i, f"{' '.join(prose(i, 20))} {shown} {' '.join(prose(i + 999, 20))} {'abcdefghij' * 2}"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.with_personal_data(texts, personal_data.fit_candidates(texts)).collect()
+    assert all(len(r["spans"]) == (r["doc_id"] % 5 != 4) for r in found)
+
+
 def test_toxicity_on_held_out_texts():
     texts = [" ".join([*prose(i, 60), *(["vile"] * 3 if i % 4 == 0 else [])]) for i in range(200)]
     labels = [int(i % 4 == 0) for i in range(200)]
