@@ -26,7 +26,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +39,7 @@ from sentencepiece import SentencePieceProcessor
 from rivulet.llm.tables import read_table, stored
 from rivulet.llm.token_output import BYTE_LETTERS
 
-BLOCK = 1_000_000
+BLOCK = 200_000
 #: how the byte-level tokenizer cuts a text before it merges letters
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_MARK = "▁"
@@ -49,17 +48,23 @@ SPACE_MARK = "▁"
 class Aligned(NamedTuple):
     """Ids of both tokenizers and, for each group, how many of them lie up to its end."""
 
-    a: list[int]
-    b: list[int]
-    a_ends: list[int]
-    b_ends: list[int]
+    a: np.ndarray
+    b: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
 
-    def groups(self) -> Iterator[tuple[list[int], list[int]]]:
+    def groups(self) -> list[tuple[list[int], list[int]]]:
         """Ids of A and B that cover the same bytes, group by group."""
-        a = b = 0
-        for a_end, b_end in zip(self.a_ends, self.b_ends, strict=True):
-            yield self.a[a:a_end], self.b[b:b_end]
-            a, b = a_end, b_end
+        slices = [[ids[i:j].tolist() for i, j in zip([0, *ends], ends, strict=False)] for ids, ends in ((self.a, self.a_ends), (self.b, self.b_ends))]
+        return list(zip(*slices, strict=True))
+
+
+NO_TOKENS = Aligned(*[np.empty(0, np.int64)] * 4)
+
+
+def _names(count: int, *marks: str) -> np.ndarray:
+    """Every id as text, once with each of the ``marks`` after it."""
+    return np.array([f"{i}{mark}" for mark in marks for i in range(count)], object)
 
 
 class TokenAligner:
@@ -79,33 +84,39 @@ class TokenAligner:
             bytes([int(piece[3:-1], 16)]) if self.pieces.IsByte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in ((i, self.pieces.IdToPiece(i)) for i in range(self.pieces.GetPieceSize()))
         ]
-        self.a_lengths, self.b_lengths = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
-        self.a_names, self.b_names = list(map(str, range(len(self.a_bytes)))), list(map(str, range(len(self.b_bytes))))
+        self.a_lengths, self.b_lengths = np.array(list(map(len, self.a_bytes))), np.array(list(map(len, self.b_bytes)))
+        self.a_names, self.b_names = _names(len(self.a_bytes), ",", "|"), _names(len(self.b_bytes), ",", ";")
 
     def align(self, text: str | None) -> Aligned:
         """Tokens of a text and its groups; the leading space that the piece model adds counts for both."""
         if not text:
-            return Aligned([], [], [], [])
-        whole = f" {text}"
-        a, b = self.byte_level.encode_ordinary(whole), self.pieces.encode(text, num_threads=1)
+            return NO_TOKENS
+        whole, pieces = f" {text}", self.pieces.encode(text, num_threads=1)
         octets = whole.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != octets or b"".join(map(self.b_bytes.__getitem__, b)) != octets:
-            return Aligned([], [], [], [])
-        a_at = dict(zip(accumulate(map(self.a_lengths.__getitem__, a)), range(1, len(a) + 1), strict=True))
-        b_at = dict(zip(accumulate(map(self.b_lengths.__getitem__, b)), range(1, len(b) + 1), strict=True))
+        if b"".join(map(self.b_bytes.__getitem__, pieces)) != octets:
+            return NO_TOKENS
+        a, b = self.byte_level.encode_to_numpy(whole, disallowed_special=()).astype(np.int64), np.array(pieces, np.int64)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]).tolist(), np.cumsum(self.b_lengths[b]).tolist()
+        if a_ends[-1] != len(octets):
+            return NO_TOKENS
+        a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1), strict=True)), dict(zip(b_ends, range(1, len(b) + 1), strict=True))
         common = sorted(a_at.keys() & b_at.keys())
-        return Aligned(a, b, list(map(a_at.__getitem__, common)), list(map(b_at.__getitem__, common)))
+        return Aligned(a, b, *[np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at)])
 
     def listed(self, found: Aligned) -> str:
         """The groups as text: ids of A, a bar and ids of B, groups apart by semicolons."""
-        a, b = list(map(self.a_names.__getitem__, found.a)), list(map(self.b_names.__getitem__, found.b))
-        starts = zip([0, *found.a_ends], found.a_ends, [0, *found.b_ends], found.b_ends, strict=False)
-        return ";".join([f"{','.join(a[i:j])}|{','.join(b[k:n])}" for i, j, k, n in starts])
+        last_a, last_b = np.zeros(len(found.a), np.int64), np.zeros(len(found.b), np.int64)
+        last_a[found.a_ends - 1] = last_b[found.b_ends - 1] = 1
+        # a token comes after all of its own list before it, and after the groups of the other list that are complete
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        words = np.empty(len(found.a) + len(found.b), object)
+        words[np.arange(len(found.a)) + np.append(0, found.b_ends)[group_a]] = self.a_names[found.a + last_a * len(self.a_bytes)]
+        words[np.arange(len(found.b)) + np.append(0, found.a_ends)[group_b + 1]] = self.b_names[found.b + last_b * len(self.b_bytes)]
+        return "".join(words.tolist())[:-1]
 
     def links(self, found: Aligned) -> np.ndarray:
         """One number for each pair of tokens that end together: the id of B times the size of A's vocabulary, plus the id of A."""
-        a, b = np.array(found.a, np.int64), np.array(found.b, np.int64)
-        return b[np.array(found.b_ends, np.int64) - 1] * len(self.a_bytes) + a[np.array(found.a_ends, np.int64) - 1]
+        return found.b[found.b_ends - 1] * len(self.a_bytes) + found.a[found.a_ends - 1]
 
 
 @lru_cache(maxsize=1)
@@ -163,7 +174,7 @@ def _blocks(shared, wide: bool):
             id_type = batch.column("doc_id").type
             for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 found = aligner.align(text.as_py())
-                digest = hashlib.sha256(aligner.listed(found).encode()).hexdigest() if found.a else ""
+                digest = hashlib.sha256(aligner.listed(found).encode()).hexdigest() if len(found.a) else ""
                 rows.append((doc.as_py(), len(found.a), len(found.b), len(found.a_ends), digest))
                 links.append(aligner.links(found).astype("<i8" if wide else "<u4").tobytes())
                 waiting += len(found.a_ends) + 1
