@@ -22,7 +22,6 @@ table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,18 +29,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rivulet.llm.tables import read_table, stored
-from rivulet.llm.token_output import BYTE_LETTERS
+from rivulet.llm.token_output import byte_level_encoding
 
 BLOCK = 200_000
-#: how the byte-level tokenizer cuts a text before it merges letters
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_MARK = "▁"
 
 
@@ -71,21 +67,17 @@ class TokenAligner:
     """Encodes texts with a byte-level tokenizer and a piece model and finds where their tokens meet."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes) -> None:
-        content = json.loads(byte_level_json)
-        byte_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        special = {token["content"] for token in content["added_tokens"]}
-        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
-        self.byte_level = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.byte_level = byte_level_encoding(byte_level_json)
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.a_bytes[i] = token
+        self.a_lengths = np.zeros(self.byte_level.max_token_value + 1, np.int64)
+        for token in self.byte_level.token_byte_values():
+            self.a_lengths[self.byte_level.encode_single_token(token)] = len(token)
         self.b_bytes = [
             bytes([int(piece[3:-1], 16)]) if self.pieces.IsByte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in ((i, self.pieces.IdToPiece(i)) for i in range(self.pieces.GetPieceSize()))
         ]
-        self.a_lengths, self.b_lengths = np.array(list(map(len, self.a_bytes))), np.array(list(map(len, self.b_bytes)))
-        self.a_names, self.b_names = _names(len(self.a_bytes), ",", "|"), _names(len(self.b_bytes), ",", ";")
+        self.b_lengths = np.array(list(map(len, self.b_bytes)))
+        self.a_names, self.b_names = _names(len(self.a_lengths), ",", "|"), _names(len(self.b_bytes), ",", ";")
 
     def align(self, text: str | None) -> Aligned:
         """Tokens of a text and its groups; the leading space that the piece model adds counts for both."""
@@ -110,13 +102,13 @@ class TokenAligner:
         # a token comes after all of its own list before it, and after the groups of the other list that are complete
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         words = np.empty(len(found.a) + len(found.b), object)
-        words[np.arange(len(found.a)) + np.append(0, found.b_ends)[group_a]] = self.a_names[found.a + last_a * len(self.a_bytes)]
+        words[np.arange(len(found.a)) + np.append(0, found.b_ends)[group_a]] = self.a_names[found.a + last_a * len(self.a_lengths)]
         words[np.arange(len(found.b)) + np.append(0, found.a_ends)[group_b + 1]] = self.b_names[found.b + last_b * len(self.b_bytes)]
         return "".join(words.tolist())[:-1]
 
     def links(self, found: Aligned) -> np.ndarray:
         """One number for each pair of tokens that end together: the id of B times the size of A's vocabulary, plus the id of A."""
-        return found.b[found.b_ends - 1] * len(self.a_bytes) + found.a[found.a_ends - 1]
+        return found.b[found.b_ends - 1] * len(self.a_lengths) + found.a[found.a_ends - 1]
 
 
 @lru_cache(maxsize=1)
@@ -153,22 +145,24 @@ def aligned_groups(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, groups array<struct<a:array<int>,b:array<int>>>")
 
 
-def _blocks(shared, wide: bool):
-    """Documents in blocks: figures of each and the links of all, one after another."""
-    names = ["block", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+def _blocks(shared):
+    """Documents in blocks: figures of each, the pairs that occur and how often, and the place of each link among them."""
+    names = ["block", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "counts", "links"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
         part, number = TaskContext.get().partitionId(), 0
         rows: list[tuple] = []
-        links: list[bytes] = []
+        links: list[np.ndarray] = []
         waiting, id_type = 0, pa.int64()
 
         def block() -> pa.RecordBatch:
             kinds = [id_type, pa.int64(), pa.int64(), pa.int64(), pa.string()]
             columns = [pa.array([list(values)], pa.list_(kind)) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
             key = pa.array([part << 32 | number], pa.int64())
-            return pa.RecordBatch.from_arrays([key, *columns, pa.array([b"".join(links)], pa.binary())], names)
+            pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            found = [pa.array([v], pa.list_(pa.int64())) for v in (pairs, counts)]
+            return pa.RecordBatch.from_arrays([key, *columns, *found, pa.array([places.astype("<u4").tobytes()], pa.binary())], names)
 
         for batch in batches:
             id_type = batch.column("doc_id").type
@@ -176,7 +170,7 @@ def _blocks(shared, wide: bool):
                 found = aligner.align(text.as_py())
                 digest = hashlib.sha256(aligner.listed(found).encode()).hexdigest() if len(found.a) else ""
                 rows.append((doc.as_py(), len(found.a), len(found.b), len(found.a_ends), digest))
-                links.append(aligner.links(found).astype("<i8" if wide else "<u4").tobytes())
+                links.append(aligner.links(found))
                 waiting += len(found.a_ends) + 1
                 if waiting >= BLOCK:
                     yield block()
@@ -187,35 +181,17 @@ def _blocks(shared, wide: bool):
     return align
 
 
-def _counted(kind: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, links in zip(batch.column("block").to_pylist(), batch.column("links"), strict=True):
-                pairs, n = np.unique(np.frombuffer(links.as_buffer(), kind), return_counts=True)
-                columns = [np.full(len(pairs), block), pairs.astype(np.int64), n]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["block", "pair", "n"])
-
-    return count
-
-
-def _judged(kind: str):
-    """Adds up the counts of each document's links, given those of all pairs in its block."""
-
-    def judge(block: pa.Table, pairs: pa.Table) -> pa.Table:
-        known = pairs.column("pair").to_numpy()
-        order = np.argsort(known)
-        count, best = pairs.column("count").to_numpy()[order], pairs.column("best").to_numpy()[order]
-        links = np.frombuffer(block.column("links")[0].as_buffer(), kind)
-        at = np.searchsorted(known[order], links)
-        docs = {c: block.column(c).combine_chunks().flatten() for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")}
-        ends = np.cumsum(docs["n_groups"].to_numpy())
-        for name, values in (("n_best", best[at].astype(np.int64)), ("count_sum", count[at])):
-            total = np.append(0, np.cumsum(values))
-            docs[name] = pa.array(total[ends] - total[np.append(0, ends[:-1])], pa.int64())
-        docs["n_links"] = docs["n_groups"]
-        return pa.table(docs).select([c.split()[0] for c in FIGURES.split(", ")])
-
-    return judge
+def _judged(block: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Figures of the documents of a block, with the counts of their links added up from those of its ``pairs``."""
+    order = np.argsort(pairs.column("pair").to_numpy())
+    places = np.frombuffer(block.column("links")[0].as_buffer(), "<u4")
+    docs = {c: block.column(c).combine_chunks().flatten() for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")}
+    ends = np.cumsum(docs["n_groups"].to_numpy())
+    for name, column in (("n_best", "best"), ("count_sum", "count")):
+        total = np.append(0, np.cumsum(pairs.column(column).to_numpy()[order][places], dtype=np.int64))
+        docs[name] = pa.array(total[ends] - total[np.append(0, ends[:-1])], pa.int64())
+    docs["n_links"] = docs["n_groups"]
+    return pa.table(docs).select([c.split()[0] for c in FIGURES.split(", ")])
 
 
 FIGURES = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -227,22 +203,21 @@ def alignment_figures(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame
     ``n_best`` counts the links that are the commonest, ties included, of their
     id of B; ``count_sum`` adds up how often each link occurs in the corpus.
     """
-    spark = documents.sparkSession
-    aligner = TokenAligner(*tokenizers)
-    size_a, size_b = len(aligner.a_bytes), len(aligner.b_bytes)
-    wide = size_a * size_b > 2**32
-    kind = "<i8" if wide else "<u4"
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"block long, doc_id array<{id_type}>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, links binary"
-    blocks = stored(documents.select("doc_id", "text").mapInArrow(_blocks(spark.sparkContext.broadcast(tokenizers), wide), columns), "aligned-blocks")
+    columns = (
+        f"block long, doc_id array<{id_type}>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
+        "pairs array<long>, counts array<long>, links binary"
+    )
+    blocks = stored(documents.select("doc_id", "text").mapInArrow(_blocks(shared), columns), "aligned-blocks")
 
-    pairs = blocks.select("block", "links").mapInArrow(_counted(kind), "block long, pair long, n long")
+    pairs = blocks.select("block", F.explode(F.arrays_zip(F.col("pairs").alias("pair"), F.col("counts").alias("n"))).alias("p")).select("block", "p.*")
     counts = stored(pairs.select("block", "pair", F.sum("n").over(Window.partitionBy("pair")).alias("count")), "link-counts")
-    id_of_b = F.floor(F.col("pair") / size_a).cast("int")
+    id_of_b = F.floor(F.col("pair") / (byte_level_encoding(tokenizers.byte_level_json).max_token_value + 1)).cast("int")
     # one row for each id of B at most
     highest = F.broadcast(counts.groupBy(id_of_b.alias("b")).agg(F.max("count").alias("highest")))
-    judged = counts.withColumn("b", id_of_b).join(highest, "b").select("block", "pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    return blocks.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(_judged(kind), FIGURES.replace("doc_id long", f"doc_id {id_type}"))
+    judged = counts.withColumn("b", id_of_b).join(highest, "b").select("block", "pair", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
+    return blocks.drop("pairs", "counts").groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(_judged, FIGURES.replace("doc_id long", f"doc_id {id_type}"))
 
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

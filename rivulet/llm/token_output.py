@@ -9,41 +9,34 @@ read by unpacking only the blocks it touches, with numpy and without loops.
 Spark writes and commits the files, so packs may lie on any storage that the
 cluster uses, and a lost executor repeats only its own tasks.
 
+A special token's string in a text becomes that token, as the tokenizer file has it.
+
 Defined results for odd rows: a null or empty text is one end id; equal ids keep
 one entry each, ordered by text; an empty table gives an empty output.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import Split
 
 from rivulet.llm.tables import read_table
 from rivulet.session import job_folder
 
 BLOCK = 4096
 PACK_IDS = 262_144
-#: pieces remembered at most, and those that stay when there are more: the first ones seen, which are the common ones
-CACHED_PIECES, COMMON_PIECES = 350_000, 200_000
-#: white space as the tokenizer sees it, and a text's pieces: a word with its space, a full stop or comma after it, or white space
-SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f" ?[A-Za-z]+(?=[.,](?:[{SPACES}]|$))| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-#: a word of Latin letters, which the tokenizer never cuts
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-#: pieces of texts that are looked up together
-TOGETHER = 100_000
+#: how a byte-level tokenizer cuts a text before it merges letters
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: the letter for each byte in a byte-level vocabulary: itself where it is printable, else the next one from U+0100 on
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(0x100 + i) for i, b in enumerate(sorted({*range(256)} - _PRINTED))}
@@ -84,100 +77,44 @@ def unpack_ids(packed: bytes, bits: int, offsets: list[int], start: int, end: in
     return np.concatenate(found)[start - first * BLOCK : end - first * BLOCK]
 
 
-class PieceEncoder:
-    """Encodes texts through a byte-level BPE tokenizer, each distinct piece once.
+@lru_cache(maxsize=1)
+def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a tokenizer file; one for each Python worker.
 
-    This kind of tokenizer never joins characters across the start of a word and
-    its leading space, so texts are cut there and the pieces encoded apart.  New
-    pieces of many texts go to the tokenizer together, one a line, which saves
-    most of the cost of a call; the id of the line end then separates them again.
-    Plain words need no further cutting, so they go straight to the merges,
-    spelled in the letters that stand for bytes in the vocabulary.
+    The vocabulary of such a file is in the order of its merges.
     """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.line_end = self._ids("\n")[0]
-        self.merges = Tokenizer.from_str(tokenizer_json)
-        self.merges.encode_special_tokens = True
-        self.merges.pre_tokenizer = Split(BYTE_LETTERS[ord("\n")], "isolated")
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _word_ids(self, text: str) -> np.ndarray:
-        spelled = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        words = [p for p in pieces if PLAIN_WORD.fullmatch(p)]
-        others = pieces.difference(words)
-        blank = [p for p in others if p.isspace() and not p.strip(SPACES)]
-        self.known.update({p: self._ids(p).tobytes() for p in blank})
-        for lines, encode in ((words, self._word_ids), (list(others.difference(blank)), self._ids)):
-            for start in range(0, len(lines), 5000):
-                some = lines[start : start + 5000]
-                ids = encode("\n".join(some))
-                ends = (4 * np.append(np.flatnonzero(ids == self.line_end), len(ids))).tolist()
-                octets = ids.tobytes()
-                self.known.update((p, octets[a:b]) for p, a, b in zip(some, [0, *[e + 4 for e in ends]], ends, strict=False))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        encoded: list[bytes] = []
-        waiting: list[list[str]] = []
-        length = 0
-        for number, text in enumerate(texts, 1):
-            waiting.append(PIECE.findall(text))
-            length += len(waiting[-1])
-            if length < TOGETHER and number < len(texts):
-                continue
-            if len(self.known) > CACHED_PIECES:
-                self.known = dict(islice(self.known.items(), COMMON_PIECES))
-            new = set().union(*waiting).difference(self.known)
-            if new:
-                self._learn(new)
-            encoded += [b"".join(map(self.known.__getitem__, pieces)) for pieces in waiting]
-            waiting, length = [], 0
-        return encoded
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder for each Python worker, so that later tasks find the pieces of earlier ones."""
-    return PieceEncoder(tokenizer_json)
+    content = json.loads(tokenizer_json)
+    byte_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _packs(tokenizer_json, end_id: int, bits: int):
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json.value)
+        encoding = byte_level_encoding(tokenizer_json.value)
         part, number, first = TaskContext.get().partitionId(), 0, 0
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
         docs: list[int | None] = []
         ends: list[int] = []
 
         def row() -> pa.RecordBatch:
-            packed, offsets = pack_ids(np.frombuffer(b"".join(ids), "<u4"), bits)
+            packed, offsets = pack_ids(np.concatenate(ids), bits)
             values = [part, number, first, bits, docs, ends, offsets, packed]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [c.split()[0] for c in PACKS.split(", ")])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                piece = batch.slice(start, 64)
-                texts = [t or "" for t in piece.column("text").to_pylist()]
-                for doc, encoded in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids.append(encoded + end)
-                    docs.append(doc)
-                    ends.append((ends[-1] if ends else 0) + len(encoded) // 4 + 1)
-                    if ends[-1] >= PACK_IDS:
-                        yield row()
-                        number, first = number + 1, first + ends[-1]
-                        ids, docs, ends = [], [], []
+            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                ids += [encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end]
+                docs.append(doc.as_py())
+                ends.append((ends[-1] if ends else 0) + len(ids[-2]) + 1)
+                if ends[-1] >= PACK_IDS:
+                    yield row()
+                    number, first = number + 1, first + ends[-1]
+                    ids, docs, ends = [], [], []
         if docs:
             yield row()
 
@@ -188,7 +125,7 @@ def write_token_packs(documents: DataFrame, path: str, tokenizer_file: str, end_
     """Encode ``documents`` and write their packs to ``path`` in ascending id order."""
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    largest = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True) - 1, end_id)
+    largest = max(byte_level_encoding(tokenizer_json).max_token_value, end_id)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     ordered.mapInArrow(_packs(shared, end_id, max(1, largest.bit_length())), PACKS).write.parquet(path)

@@ -29,14 +29,15 @@ def brute_force(folder, rows):
     a_tokenizer.encode_special_tokens = True
     b_tokenizer = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
     aligner = alignment.TokenAligner(*alignment.read_tokenizers(folder))
+    a_bytes = aligner.byte_level.decode_single_token_bytes
     found = []
     for doc, text in rows:
         a = a_tokenizer.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = b_tokenizer.encode(text) if text else []
         whole = f" {text}".encode()
-        if b"".join(aligner.a_bytes[i] for i in a) != whole or b"".join(aligner.b_bytes[i] for i in b) != whole:
+        if b"".join(a_bytes(i) for i in a) != whole or b"".join(aligner.b_bytes[i] for i in b) != whole:
             a, b = [], []
-        a_ends = [sum(len(aligner.a_bytes[i]) for i in a[: k + 1]) for k in range(len(a))]
+        a_ends = [sum(len(a_bytes(i)) for i in a[: k + 1]) for k in range(len(a))]
         b_ends = [sum(len(aligner.b_bytes[i]) for i in b[: k + 1]) for k in range(len(b))]
         links = [(i, j) for i, e in zip(a, a_ends, strict=True) for j, f in zip(b, b_ends, strict=True) if e == f]
         meet = [e for e in a_ends if e in b_ends]
@@ -63,9 +64,10 @@ def test_figures_equal_brute_force(spark, folder, monkeypatch, block):
 def test_groups_cover_the_same_bytes(spark, folder):
     tokenizers = alignment.read_tokenizers(folder)
     aligner = alignment.TokenAligner(*tokenizers)
+    a_bytes = aligner.byte_level.decode_single_token_bytes
     rows = alignment.aligned_groups(spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string"), tokenizers).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
-        parts = [(b"".join(aligner.a_bytes[i] for i in g["a"]), b"".join(aligner.b_bytes[i] for i in g["b"])) for g in row["groups"]]
+        parts = [(b"".join(a_bytes(i) for i in g["a"]), b"".join(aligner.b_bytes[i] for i in g["b"])) for g in row["groups"]]
         assert all(a == b for a, b in parts)
         assert not parts or b"".join(a for a, _ in parts) == f" {TEXTS[row['doc_id']]}".encode()

@@ -115,17 +115,30 @@ def test_packed_ids_are_read_back(bits):
     assert (token_output.unpack_ids(packed, bits, offsets, 4000, 9001) == ids[4000:]).all()
 
 
-def test_pieces_encode_like_whole_texts():
+@pytest.fixture(scope="module")
+def tokenizer():
     from tokenizers import Tokenizer
 
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        content = file.read()
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    texts = ["", "  a", "a  b\n\n\n c\t\td ", "don't, we'll. 12ab　x", "<|endoftext|> a", "a\x1c b.\n"]
-    whole = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert token_output.PieceEncoder(content).encode(texts) == whole
-    assert zlib.crc32(whole[0]) == 0
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
+    encoding = token_output.byte_level_encoding(tokenizer.to_str())
+    draw = random.Random(8)
+    marks = ["ab", "Cd", "é", "ª", "水", "12", "'s", ".", ",", "!", " ", " ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u3000", "\u0301", "<|endoftext|>"]
+    texts = ["", "don't, we'll. 12ab", *["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(4000)]]
+    assert [encoding.encode(t, allowed_special="all") for t in texts] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_token_files_hold_every_document_in_order(spark, documents, tokenizer, monkeypatch):
+    monkeypatch.setattr(token_output, "PACK_IDS", 5000)
+    rows = sorted(((r["doc_id"], r["text"] or "") for r in documents.collect()))
+    expected, start = [], 0
+    for doc, text in rows:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, token_output.tokenized(documents.repartition(3)).collect())) == expected
 
 
 def test_personal_data_in_fixed_formats(spark):
