@@ -41,11 +41,18 @@ _ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]|TURN\b))")
 Template = Callable[[list[tuple[str, str]]], str]
 
 
-@lru_cache(maxsize=4096)  # each prefix holds the texts of the one before
-def escaped(text: str) -> str:
+def _escaped(text: str) -> str:
     return _CONTROL.sub(r"\1\\\2\3", text)
 
 
+#: each prefix of a conversation holds the texts of the one before; long texts would fill the memory
+_remembered = lru_cache(maxsize=4096)(_escaped)
+
+
+def escaped(text: str) -> str:
+    return _remembered(text) if len(text) <= 4096 else _escaped(text)
+
+
 def unescaped(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from rivulet.llm.tables import stored
 
 
+#: tasks that share the edges of one node, however many it has
+SHARES = 16
+
+
 def _linked_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Each node's neighbours linked to the least of them and itself."""
     least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    joined = edges.join(least, "a")
+    dealt = edges.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)).cast("int"))
+    joined = dealt.join(least.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))), ["a", "share"]).drop("share")
     moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")) if larger_only else joined.select(
         F.col("b").alias("a"), F.col("least").alias("b")
     ).union(least.select("a", F.col("least").alias("b")))

@@ -7,7 +7,9 @@ weights come from all such files of the corpus; words of no template weigh 1.  A
 must hold the words that name the licence.  An SPDX line names the file's licence
 itself; else it is the best template with a cosine of ``LEAST`` or more.  Files without one
 inherit from the nearest directory above them that holds a licence file; the
-paths of all directories above a file are joined with those of licence files.
+paths of all directories above a file are joined with those of licence files.  A
+licence file like none of the templates is ``unknown``, and so is what lies below it:
+its terms hold there, whatever a directory further up says.
 
 Defined results for odd rows: a null or empty text has no notice; a null path
 has no directory and inherits nothing; equal paths share what their directory
@@ -70,7 +72,10 @@ TEMPLATES = [
 ]
 SPDX = r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
 NOTICE = r"(?i)licen[cs]|permission is hereby|redistribution and use|public domain"
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([.-].*)?$"
+#: often only a list of authors, so it counts if it has a known notice
+NOTICE_FILE = r"(?i)^notice([.-].*)?$"
+UNKNOWN = "unknown"
 LEAST = 0.6
 #: words that are compared at a time
 BLOCK = 4096
@@ -149,12 +154,15 @@ def license_notices(files: DataFrame, key: str) -> DataFrame:
 def with_licenses(files: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key``, ``path``, ``license``, ``score`` and ``inherited_from`` of each file (key, path, text)."""
     parts = F.split("path", "/")
-    places = files.select(key, "path", F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folders"), F.element_at(parts, -1).alias("name"))
-    own = stored(places.join(license_notices(files, key), key, "left"), "file-licenses")
+    written = F.coalesce(F.length(F.trim("text")) > 0, F.lit(False))
+    places = files.select(key, "path", written.alias("written"), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folders"), F.element_at(parts, -1).alias("name"))
+    terms = F.regexp_like("name", F.lit(LICENSE_FILE)) & F.col("written")
+    own = places.join(license_notices(files, key), key, "left").withColumn("license", F.coalesce("license", F.when(terms, F.lit(UNKNOWN))))
+    own = stored(own.drop("written"), "file-licenses")
     folder = F.array_join("folders", "/")
-    given = own.filter(F.regexp_like("name", F.lit(LICENSE_FILE)) & F.col("license").isNotNull()).groupBy(folder.alias("folder")).agg(
-        F.min("license").alias("given")
-    )
+    gives = F.regexp_like("name", F.lit(LICENSE_FILE)) | F.regexp_like("name", F.lit(NOTICE_FILE))
+    known = F.min(F.when(F.col("license") != UNKNOWN, F.col("license")))
+    given = own.filter(gives & F.col("license").isNotNull()).groupBy(folder.alias("folder")).agg(F.coalesce(known, F.lit(UNKNOWN)).alias("given"))
     # each folder once, so that a large one costs no more than a small one
     folders = own.filter("license is null and path is not null").select(folder.alias("own_folder"), "folders").distinct()
     above = folders.select("own_folder", F.explode(F.sequence(F.lit(0), F.size("folders"))).alias("depth"), "folders")

@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words.  A document is wanted
-``target / source_size`` times: the whole part is allocated for certain, the
-fraction is its inclusion probability ``p``.  Every document draws a uniform
-number ``u`` from a hash of its id and is ranked by its random odds divided by
-its inclusion odds, ``(u / (1 - u)) / (p / (1 - p))``.  Documents are taken in
+Each source gets a target number of words.  A long document takes words that
+could come from several others, so documents of twice the length are wanted
+``2 ** -FADING`` times as often; the documents of a source together are wanted as
+often as its target needs.  The whole part of that number is allocated for
+certain, the fraction is the inclusion probability ``p``.  Every document draws a
+uniform number ``u`` from a hash of its id and is ranked by its random odds divided
+by its inclusion odds, ``(u / (1 - u)) / (p / (1 - p))``.  Documents are taken in
 that order until the source's remaining words are reached, so the size of the
 sample is fixed while chances stay as wanted.
 
@@ -29,6 +31,7 @@ from rivulet.llm.tables import packed, read_table, stored, unpacked
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
+FADING = 0.25
 BUCKETS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,6 +63,30 @@ def source_targets(sizes: list[tuple[str | None, int]], weights=WEIGHTS, share=S
     return [(s, n, target[i]) for i, (s, n) in enumerate(ordered)]
 
 
+def wanted_copies(words: dict[int, int], target: float, most: int = MOST_COPIES) -> dict[int, float]:
+    """How often documents of each length class are wanted, so that their ``words`` add up to ``target``.
+
+    Class ``c`` holds documents of ``2 ** c`` words up to twice as many.  No class
+    is wanted more than ``most`` times; what is beyond that goes to the others.
+    """
+    wanted: dict[int, float] = {}
+    left, open_ = target, set(words)
+    while open_:
+        total = sum(words[c] * 2 ** (-FADING * c) for c in open_)
+        unit = left / total if total else 0.0
+        full = {c for c in open_ if unit * 2 ** (-FADING * c) >= most}
+        if not full:
+            return wanted | {c: unit * 2 ** (-FADING * c) for c in open_}
+        wanted |= dict.fromkeys(full, float(most))
+        left = max(0.0, left - most * sum(words[c] for c in full))
+        open_ -= full
+    return wanted
+
+
+def _length_class(size: Column) -> Column:
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
 def _rank(key: Column, chance: Column, seed: int) -> Column:
     """Random odds over inclusion odds, mapped to 0..1 without changing the order."""
     u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11).cast("double") + 0.5) / float(2**53)
@@ -67,26 +94,29 @@ def _rank(key: Column, chance: Column, seed: int) -> Column:
     return F.when(chance > 0, ratio / (1 + ratio)).otherwise(F.lit(1.0))
 
 
+PLAN = "source string, length_class int, source_size long, target double, certain int, chance double, rest double"
+
+
 def plan_mix(sized: DataFrame, key: str = "doc_id", seed: int = 11, weights=WEIGHTS, share=SHARE, most=MOST_COPIES) -> DataFrame:
-    """One row per source: size, target, certain copies, inclusion chance and cut-off rank.
+    """One row per source and length class: the source's size and target, certain copies, inclusion chance and cut-off rank.
 
     ``sized`` has ``key``, ``source`` and ``size`` and is read three times, so
-    store it first.  Sources are few against documents: one row for each
-    passes through the driver to settle the targets.
+    store it first.  Sources are few against documents: a row for each of their
+    classes, 40 at most, passes through the driver to settle the targets.
     """
-    totals = [(r["source"], r["n"]) for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()]
+    words: dict[str | None, dict[int, int]] = {}
+    for r in sized.groupBy("source", _length_class(F.col("size")).alias("c")).agg(F.sum("size").alias("n")).collect():
+        words.setdefault(r["source"], {})[r["c"]] = r["n"]
     planned = []
-    for source, size, target in source_targets(totals, weights, share, most):
-        wanted = target / size if size else 0.0
-        certain = int(wanted + 1e-12)
-        planned.append((source, size, target, certain, max(0.0, wanted - certain), max(0.0, target - certain * size)))
-    plan = sized.sparkSession.createDataFrame(
-        planned, "source string, source_size long, target double, certain int, chance double, rest double"
-    )
-    plan = F.broadcast(plan)  # has passed through the driver, so it fits
-    ranked = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
+    for source, size, target in source_targets([(s, sum(c.values())) for s, c in words.items()], weights, share, most):
+        copies = {c: (int(w + 1e-12), w) for c, w in wanted_copies(words[source], target, most).items()}
+        rest = max(0.0, target - sum(whole * words[source][c] for c, (whole, _) in copies.items()))
+        planned += [(source, c, size, target, whole, max(0.0, w - whole), rest) for c, (whole, w) in copies.items()]
+    plan = F.broadcast(sized.sparkSession.createDataFrame(planned, PLAN))  # has passed through the driver, so it fits
+    ranked = sized.join(plan, sized["source"].eqNullSafe(plan["source"]) & (_length_class(sized["size"]) == plan["length_class"])).select(
         plan["source"], "size", "rest", _rank(F.col(key), F.col("chance"), seed).alias("rank")
     )
+    ranked = ranked.filter("rank < 1")  # others have no chance beyond their certain copies
     ranked = ranked.withColumn("bucket", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)).cast("int"))
     by_rank = Window.partitionBy("source").orderBy("bucket")
     filled = ranked.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("n"))
@@ -106,19 +136,19 @@ def plan_mix(sized: DataFrame, key: str = "doc_id", seed: int = 11, weights=WEIG
         .select(F.col("source").alias("s"), F.coalesce("cut", (F.col("bucket") / BUCKETS) - 1e-12).alias("cut"))
     )
     return plan.join(cut, plan["source"].eqNullSafe(cut["s"]), "left").select(
-        plan["source"], "source_size", "target", "certain", "chance",
+        plan["source"], "length_class", "source_size", "target", "certain", "chance",
         F.when((F.col("rest") <= 0) | (F.col("chance") <= 0), F.lit(-1.0)).otherwise(F.coalesce("cut", F.lit(2.0))).alias("cut"),
     )
 
 
-def with_copies(documents: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 11) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame, key: str = "doc_id", size: str = "size", seed: int = 11) -> DataFrame:
     """``documents`` with ``copies``, how often the mix takes each, and its source's figures."""
-    p = F.broadcast(plan.withColumnRenamed("source", "_source"))  # one row per source
-    drawn = (_rank(F.col(key), F.col("chance"), seed) <= F.col("cut")).cast("int")
+    p = F.broadcast(plan.withColumnRenamed("source", "_source"))  # a few rows per source
+    drawn = ((F.col("chance") > 0) & (_rank(F.col(key), F.col("chance"), seed) <= F.col("cut"))).cast("int")
     return (
-        documents.join(p, documents["source"].eqNullSafe(p["_source"]))
+        documents.join(p, documents["source"].eqNullSafe(p["_source"]) & (_length_class(documents[size]) == p["length_class"]))
         .withColumn("copies", F.col("certain") + drawn)
-        .drop("_source", "certain", "chance", "cut")
+        .drop("_source", "length_class", "certain", "chance", "cut")
     )
 
 
@@ -129,7 +159,8 @@ def sized_documents(documents: DataFrame) -> DataFrame:
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns."""
-    taken = with_copies(packed(documents, "doc_id", "source"), plan_mix(sized_documents(documents)))
+    sized = packed(documents, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = with_copies(sized, plan_mix(sized_documents(documents)))
     return unpacked(taken.filter("copies > 0").select("_document", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 

@@ -3,9 +3,10 @@
 Fixed cut-offs misjudge sources whose normal text looks unusual.  Here every
 document is measured, quantile sketches of each measure are built per language
 and source, and a document is rejected when a measure lies far outside the
-middle half of its own group.  Sketches of small groups say little, so groups
-below ``MIN_GROUP`` documents borrow the merged sketch of their language, and
-small languages that of the whole corpus.  Sketches merge in any order and have
+middle half of its own group.  Sketches of small groups say little, so a group's
+quartiles are averaged with those of its language, which count as ``BORROWED``
+documents, and these likewise with the quartiles of the whole corpus: the larger a
+group, the more it stands for itself.  Sketches merge in any order and have
 a bounded size, so a source with a third of all rows costs no more than others.
 
 Two base rules hold everywhere: fewer than 50 words, or more than half of the
@@ -26,7 +27,7 @@ from rivulet.llm.tables import packed, read_table, stored, unpacked
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
-MIN_GROUP = 200
+BORROWED = 200
 MAX_REPEATED = 0.5
 SKETCH_K = 200
 #: measure -> least distance above the upper quartile that counts as far
@@ -97,16 +98,17 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     by_lang, overall = _merged(groups, "lang").alias("l"), _merged(groups).alias("a")
     g = groups.alias("g")
     joined = g.join(by_lang, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(overall))  # one row
-    chosen = joined.select(
-        "g.lang", "g.source",
-        *[
-            F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{m}")).when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{m}")).otherwise(F.col(f"a.{m}")).alias(m)
-            for m in SPREAD
-        ],
-    )
+    def quartile(measure: str, share: float) -> Column:
+        """Of the group, drawn towards that of its language, and this towards that of all documents."""
+        own, of_lang, of_all = (F.kll_sketch_get_quantile_double(f"{table}.{measure}", F.lit(share)) for table in "gla")
+        wider = (F.col("l.n") * of_lang + BORROWED * of_all) / (F.col("l.n") + BORROWED)
+        return (F.col("g.n") * own + BORROWED * wider) / (F.col("g.n") + BORROWED)
+
+    quartiles = [quartile(m, q).alias(f"{m}_{q}") for m in SPREAD for q in (0.25, 0.75)]
+    chosen = joined.select("g.lang", "g.source", *quartiles)
     limits = {}
     for m, least in SPREAD.items():
-        low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
+        low, high = F.col(f"`{m}_0.25`"), F.col(f"`{m}_0.75`")
         reach = F.greatest((high - low) * FENCE, F.lit(least))
         limits[f"{m}_low"] = low - reach if m in TWO_SIDED else F.lit(float("-inf"))
         limits[f"{m}_high"] = high + reach

@@ -12,8 +12,9 @@ density of these probabilities into the document's score.
 Most tokens are unmarked and look the same to the chain.  A run of them is one
 power of a 2x2 matrix, so long texts cost little and lose nothing.
 
-The model is fitted on at most ``SAMPLE`` labelled documents of each class,
-chosen by a hash of their id.  Defined results for odd rows: null and empty texts
+The model is fitted on at most ``SAMPLE`` labelled documents of each class and
+``SAMPLE_CHARS`` characters of their texts, chosen by a hash of their id; every
+marked word of these texts counts.  Defined results for odd rows: null and empty texts
 get the score of a text without marked words; equal rows get equal scores;
 without labels of both classes every score is the share of toxic labels, or 0.
 """
@@ -27,12 +28,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table
+from rivulet.llm.tables import read_table, stored
 
-SAMPLE = 2000
+SAMPLE, SAMPLE_CHARS = 2000, 20_000_000
 REACH = 10
 LIFT = 8.0
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.02
@@ -96,11 +97,14 @@ def _marked_words(texts: list[set[str]], labels: np.ndarray) -> list[str]:
 
 
 def _fit_chain(windows: np.ndarray, states: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of words and moves that make the ``states`` of the ``windows`` likeliest."""
+    """Weights of words and moves that make the ``states`` of the ``windows`` likeliest; equal windows are worked out once."""
+    both, times = np.unique(np.hstack([windows, states]), axis=0, return_counts=True)
+    windows, states = np.hsplit(both, 2)
+    often = times[:, None].astype(float)
     emission, moves = np.zeros(words + 1), np.zeros((2, 2))
     length, n = windows.shape[1], len(windows)
-    pairs = np.array([[((states[:, :-1] == a) & (states[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
-    seen = np.bincount(windows.ravel(), weights=states.ravel(), minlength=words + 1)
+    pairs = np.array([[(((states[:, :-1] == a) & (states[:, 1:] == b)) * often).sum() for b in (0, 1)] for a in (0, 1)])
+    seen = np.bincount(windows.ravel(), weights=(states * often).ravel(), minlength=words + 1)
     speed_e, speed_m = np.zeros_like(emission), np.zeros_like(moves)
     for _ in range(150):
         local = np.stack([np.ones(windows.shape), np.exp(emission[windows])], -1)
@@ -116,8 +120,8 @@ def _fit_chain(windows: np.ndarray, states: np.ndarray, words: int) -> tuple[np.
         both = ahead * behind
         toxic = (both[..., 1] / both.sum(-1)).T
         joint = ahead[:-1, :, :, None] * step * (behind[1:] * local[:, 1:].transpose(1, 0, 2))[:, :, None, :]
-        expected = (joint / joint.sum((2, 3), keepdims=True)).sum((0, 1))
-        slope_e = (seen - np.bincount(windows.ravel(), weights=toxic.ravel(), minlength=words + 1)) - 0.5 * emission
+        expected = (joint / joint.sum((2, 3), keepdims=True) * often[None, :, :, None]).sum((0, 1))
+        slope_e = (seen - np.bincount(windows.ravel(), weights=(toxic * often).ravel(), minlength=words + 1)) - 0.5 * emission
         slope_m = (pairs - expected) - 0.5 * moves
         speed_e, speed_m = speed_e + slope_e**2, speed_m + slope_m**2  # step sizes adapt to each weight
         emission += slope_e / np.sqrt(speed_e + 1e-9) * 0.7
@@ -148,7 +152,7 @@ def fit_toxicity(texts: list[str | None], labels: list[int], toxic_share: float)
     windows, states = [], []
     for some, label in zip(tokens, known, strict=True):
         marks = np.pad(np.array([forms.get(t, 0) for t in some], np.int64), REACH)
-        for i in np.flatnonzero(marks)[:50] if label else [*np.flatnonzero(marks)[:50], REACH]:
+        for i in [*np.flatnonzero(marks), *([] if label else [REACH])]:
             window = marks[max(0, i - REACH) : i + REACH + 1]
             windows.append(np.pad(window, (0, 2 * REACH + 1 - len(window))))
             states.append((windows[-1] > 0) * int(label))
@@ -163,8 +167,8 @@ def fit_toxicity(texts: list[str | None], labels: list[int], toxic_share: float)
     return model
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``sample`` documents of each class of ``labels`` (doc_id, toxic)."""
+def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, chars: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Fit on at most ``sample`` documents of each class of ``labels`` (doc_id, toxic), with ``chars`` characters in all."""
     labels = labels.filter("toxic is not null")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
@@ -172,7 +176,10 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     chosen = labels.filter("toxic = 1").orderBy(order, "doc_id").limit(sample).union(
         labels.filter("toxic = 0").orderBy(order, "doc_id").limit(sample)
     )
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id").collect()
+    some = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+    so_far = Window.partitionBy("toxic").orderBy(order, "doc_id", F.xxhash64("text"))  # the sample alone
+    within = some.withColumn("upto", F.sum(F.coalesce(F.length("text"), F.lit(0))).over(so_far)).filter(F.col("upto") <= chars // 2)
+    rows = within.select("text", "toxic", "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     return fit_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows], share)
 

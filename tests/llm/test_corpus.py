@@ -71,6 +71,17 @@ def test_quality_counts(spark):
     assert (row[1]["n_words"], row[1]["n_symbols"], row[1]["n_dup_lines"], row[1]["n_repeat_words"]) == (13, 3, 1, 6)
 
 
+def test_limits_do_not_jump_with_the_size_of_a_group(spark):
+    def highest(count):
+        rows = [("en", "big", i % 7 / 10) for i in range(2000)] + [("en", "odd", 3 + i % 7 / 10) for i in range(count)]
+        symbols = [(lang, source, 100, 500, int(100 * share), 0, 0, 0) for lang, source, share in rows]
+        counted = spark.createDataFrame(symbols, "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long")
+        return {r["_source"]: r["symbol_share_high"] for r in quality.adaptive_limits(counted).collect()}["odd"]
+
+    few, below, above, many = map(highest, (5, 199, 201, 1500))
+    assert few < below <= above < many and above - below < 0.05
+
+
 def test_phrase_search_finds_every_occurrence():
     words = [w.encode() for w in prose(7, 12)] * 3
     tables = decontamination.phrase_tables([(1, " ".join(w.decode() for w in words[2:14])), (2, words[0].decode()), (3, None)])
@@ -91,6 +102,24 @@ def test_targets_share_the_excess():
     assert sum(t for *_, t in plan) == pytest.approx(315) and all(t <= 2 * n for _, n, t in plan)
 
 
+def test_shares_of_the_mix_follow_the_chances(spark):
+    rows = [(i, "big" if i % 10 else "small", 2 ** (i // 10 % 10)) for i in range(20_000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing.plan_mix(sized)
+    taken = mixing.with_copies(sized, plan).collect()
+    assert len(taken) == len(rows) and {r["copies"] for r in taken} <= {0, 1, 2}
+    chances = set()
+    for p in plan.collect():
+        copies = [r["copies"] for r in taken if r["source"] == p["source"] and 2 ** p["length_class"] == r["size"]]
+        wanted = p["certain"] + p["chance"]
+        chances.add((p["source"], round(wanted, 6)))
+        assert sum(copies) / len(copies) == pytest.approx(wanted, abs=0.04 if p["source"] == "big" else 0.12)
+    assert len(chances) > 10
+    for source in ("big", "small"):
+        target = next(r["target"] for r in taken if r["source"] == source)
+        assert sum(r["copies"] * r["size"] for r in taken if r["source"] == source) == pytest.approx(target, abs=512)
+
+
 def test_shards_are_even_and_reproducible(spark):
     rows = spark.range(1003).withColumnRenamed("id", "doc_id")
     placed = [tuple(r) for r in sharding.assign_shards(rows, 8).select("doc_id", "shard", "slot").orderBy("doc_id").collect()]
@@ -196,6 +225,16 @@ def test_licence_is_inherited_from_the_nearest_folder(spark):
     assert found == {1: "MIT", 2: "MIT", 3: None, 4: "CC-BY-NC-4.0"}
 
 
+def test_an_unknown_licence_file_ends_the_search(spark):
+    files = {
+        "LICENSE": "Released under the MIT License.", "a.c": "x", "vendor/LICENSE": "All rights reserved. No copies.", "vendor/x.c": "x", "vendor/deep/y.c": "y",
+        "lib/NOTICE": "Written by several people.", "lib/z.c": "z", "bare/COPYING": " ", "bare/b.c": "b",
+    }
+    rows = [(i, path, text) for i, (path, text) in enumerate(files.items())]
+    found = {r["path"]: r["license"] for r in licenses.with_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {path: "unknown" if path.startswith("vendor") else "MIT" for path in files}
+
+
 def test_licence_notices_that_wrap_or_stand_in_long_lines(spark):
     gnu = """ * This file is part of Foo.
  *
