@@ -22,6 +22,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,13 +30,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rivulet.llm.tables import read_table, stored
-from rivulet.llm.token_output import byte_level_encoding
+from rivulet.llm.token_output import BYTE_LETTERS, WORDS
 
 BLOCK = 200_000
 SPACE_MARK = "▁"
@@ -63,6 +65,19 @@ def _names(count: int, *marks: str) -> np.ndarray:
     return np.array([f"{i}{mark}" for mark in marks for i in range(count)], object)
 
 
+@lru_cache(maxsize=1)
+def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a tokenizer file; one for each Python worker.
+
+    The vocabulary of such a file is in the order of its merges.
+    """
+    content = json.loads(tokenizer_json)
+    byte_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
 class TokenAligner:
     """Encodes texts with a byte-level tokenizer and a piece model and finds where their tokens meet."""
 

@@ -17,18 +17,22 @@ one entry each, ordered by text; an empty table gives an empty output.
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rivulet.llm.tables import read_table
 from rivulet.session import job_folder
@@ -37,6 +41,12 @@ BLOCK = 4096
 PACK_IDS = 262_144
 #: how a byte-level tokenizer cuts a text before it merges letters
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: words whose ids a Python worker remembers, and how many of them, the first and so mostly common ones, stay when there are more
+REMEMBERED, COMMON = 600_000, 200_000
+#: texts that are encoded together
+TOGETHER = 2000
+#: where texts are cut into words first
+CUT = re.compile(r"(?<=\S) ")
 #: the letter for each byte in a byte-level vocabulary: itself where it is printable, else the next one from U+0100 on
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(0x100 + i) for i, b in enumerate(sorted({*range(256)} - _PRINTED))}
@@ -77,24 +87,82 @@ def unpack_ids(packed: bytes, bits: int, offsets: list[int], start: int, end: in
     return np.concatenate(found)[start - first * BLOCK : end - first * BLOCK]
 
 
-@lru_cache(maxsize=1)
-def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a tokenizer file; one for each Python worker.
+class Remembered(dict):
+    """Bytes by text; what is missing is worked out by ``find`` and kept."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        self[text] = found = self.find(text)
+        return found
+
+    def shrink(self) -> None:
+        """Forget the latest entries when there are too many."""
+        for text in list(islice(self, COMMON, None)) if len(self) > REMEMBERED else ():
+            del self[text]
+
 
-    The vocabulary of such a file is in the order of its merges.
+class WordEncoder:
+    """Encodes many texts with a byte-level BPE tokenizer, each distinct word once.
+
+    Such a tokenizer never joins a space with what stands before it, unless that is
+    white space too.  Texts are therefore cut at these spaces, and the ids of a
+    text are those of its words in turn.
     """
-    content = json.loads(tokenizer_json)
-    byte_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-    special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, tokenizer_json: str) -> None:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "$^").search
+        merge, cut = tokenizer.model.tokenize, regex.compile(WORDS).findall
+
+        def merged(piece: str) -> bytes:
+            return array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+
+        def encoded(word: str) -> bytes:
+            if special(word):
+                return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            return b"".join(map(self.pieces.__getitem__, cut(word)))
+
+        self.pieces, self.words = Remembered(merged), Remembered(encoded)
+
+    def _joined(self, cut: pa.ListArray) -> list[np.ndarray]:
+        """Ids of texts that are cut into words; each word but a text's first has lost the space before it."""
+        starts, words = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
+        first = cut.flatten().take(pa.array(starts[:-1]))
+        distinct = pa.concat_arrays([pc.binary_join_element_wise("", words.dictionary, " "), first]).to_pylist()
+        places = words.indices.to_numpy().copy()
+        places[starts[:-1]] = len(words.dictionary) + np.arange(len(first))
+        ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.large_binary()).take(pa.array(places))
+        self.pieces.shrink()
+        self.words.shrink()
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[starts] // 4
+        return np.split(np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1]), ends[1:-1])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; null is an empty one."""
+        texts = pc.fill_null(texts, "")
+        spaced = pc.match_substring_regex(texts, r"[^!-~\p{L}\p{N}\p{P}\p{S}] ")
+        found = np.empty(len(texts), object)
+        for some, cut in ((spaced, lambda t: pa.array(map(CUT.split, t.to_pylist()), pa.list_(pa.string()))), (pc.invert(spaced), lambda t: pc.split_pattern(t, " "))):
+            places = np.flatnonzero(some.to_numpy(zero_copy_only=False))
+            if len(places):
+                for place, ids in zip(places, self._joined(cut(texts.filter(some))), strict=True):
+                    found[place] = ids
+        return found.tolist()
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for each Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
 
 
 def _packs(tokenizer_json, end_id: int, bits: int):
     end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_json.value)
+        encoder = _encoder(tokenizer_json.value)
         part, number, first = TaskContext.get().partitionId(), 0, 0
         ids: list[np.ndarray] = []
         docs: list[int | None] = []
@@ -107,14 +175,16 @@ def _packs(tokenizer_json, end_id: int, bits: int):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [c.split()[0] for c in PACKS.split(", ")])
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids += [encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end]
-                docs.append(doc.as_py())
-                ends.append((ends[-1] if ends else 0) + len(ids[-2]) + 1)
-                if ends[-1] >= PACK_IDS:
-                    yield row()
-                    number, first = number + 1, first + ends[-1]
-                    ids, docs, ends = [], [], []
+            for start in range(0, batch.num_rows, TOGETHER):
+                some = batch.slice(start, TOGETHER)
+                for doc, encoded in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text")), strict=True):
+                    ids += [encoded, end]
+                    docs.append(doc)
+                    ends.append((ends[-1] if ends else 0) + len(encoded) + 1)
+                    if ends[-1] >= PACK_IDS:
+                        yield row()
+                        number, first = number + 1, first + ends[-1]
+                        ids, docs, ends = [], [], []
         if docs:
             yield row()
 
@@ -125,7 +195,7 @@ def write_token_packs(documents: DataFrame, path: str, tokenizer_file: str, end_
     """Encode ``documents`` and write their packs to ``path`` in ascending id order."""
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    largest = max(byte_level_encoding(tokenizer_json).max_token_value, end_id)
+    largest = max(Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1, end_id)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     ordered.mapInArrow(_packs(shared, end_id, max(1, largest.bit_length())), PACKS).write.parquet(path)

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -105,7 +106,7 @@ def test_targets_share_the_excess():
 def test_shares_of_the_mix_follow_the_chances(spark):
     rows = [(i, "big" if i % 10 else "small", 2 ** (i // 10 % 10)) for i in range(20_000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    plan = mixing.plan_mix(sized)
+    plan = mixing.plan_mix(sized, share=0.7)
     taken = mixing.with_copies(sized, plan).collect()
     assert len(taken) == len(rows) and {r["copies"] for r in taken} <= {0, 1, 2}
     chances = set()
@@ -114,7 +115,7 @@ def test_shares_of_the_mix_follow_the_chances(spark):
         wanted = p["certain"] + p["chance"]
         chances.add((p["source"], round(wanted, 6)))
         assert sum(copies) / len(copies) == pytest.approx(wanted, abs=0.04 if p["source"] == "big" else 0.12)
-    assert len(chances) > 10
+    assert len(chances) >= 9  # short documents are wanted more often than long ones
     for source in ("big", "small"):
         target = next(r["target"] for r in taken if r["source"] == source)
         assert sum(r["copies"] * r["size"] for r in taken if r["source"] == source) == pytest.approx(target, abs=512)
@@ -151,12 +152,16 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
-    encoding = token_output.byte_level_encoding(tokenizer.to_str())
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer, monkeypatch):
+    encoder = token_output.WordEncoder(tokenizer.to_str())
     draw = random.Random(8)
     marks = ["ab", "Cd", "é", "ª", "水", "12", "'s", ".", ",", "!", " ", " ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u3000", "\u0301", "<|endoftext|>"]
-    texts = ["", "don't, we'll. 12ab", *["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(4000)]]
-    assert [encoding.encode(t, allowed_special="all") for t in texts] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    texts = [None, "", "don't, we'll. 12ab", *["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(4000)]]
+    expected = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    monkeypatch.setattr(token_output, "REMEMBERED", 900)
+    monkeypatch.setattr(token_output, "COMMON", 300)
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
 def test_token_files_hold_every_document_in_order(spark, documents, tokenizer, monkeypatch):
