@@ -1,6 +1,7 @@
 """Align the tokens of two tokenizers over the same text.
 
-A text is encoded by a byte-level tokenizer (A) and by a piece model (B).  The
+A text is encoded by a byte-level tokenizer (A) and by a piece model (B), neither of
+which joins words, so each distinct word is aligned once.  The
 running sums of the tokens' byte lengths say where each token ends.  Two
 dictionaries lead from an end to the number of tokens up to it; the ends in both
 are the places where the tokenizations meet, and in order they cut both lists of
@@ -24,12 +25,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,31 +42,15 @@ from sentencepiece import SentencePieceProcessor
 
 from rivulet.llm.tables import read_table, stored
 from rivulet.llm.token_output import BYTE_LETTERS, WORDS
+from rivulet.llm.words import cut_words, lots, shrink
 
 BLOCK = 200_000
 SPACE_MARK = "▁"
 
 
-class Aligned(NamedTuple):
-    """Ids of both tokenizers and, for each group, how many of them lie up to its end."""
-
-    a: np.ndarray
-    b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-
-    def groups(self) -> list[tuple[list[int], list[int]]]:
-        """Ids of A and B that cover the same bytes, group by group."""
-        slices = [[ids[i:j].tolist() for i, j in zip([0, *ends], ends, strict=False)] for ids, ends in ((self.a, self.a_ends), (self.b, self.b_ends))]
-        return list(zip(*slices, strict=True))
-
-
-NO_TOKENS = Aligned(*[np.empty(0, np.int64)] * 4)
-
-
-def _names(count: int, *marks: str) -> np.ndarray:
-    """Every id as text, once with each of the ``marks`` after it."""
-    return np.array([f"{i}{mark}" for mark in marks for i in range(count)], object)
+Group = tuple[list[int], list[int]]
+#: figures of a text without tokens
+NOTHING = (0, 0, "", np.empty(0, np.int64))
 
 
 @lru_cache(maxsize=1)
@@ -84,46 +72,63 @@ class TokenAligner:
     def __init__(self, byte_level_json: str, piece_model: bytes) -> None:
         self.byte_level = byte_level_encoding(byte_level_json)
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        self.a_lengths = np.zeros(self.byte_level.max_token_value + 1, np.int64)
+        self.a_lengths = [0] * (self.byte_level.max_token_value + 1)
         for token in self.byte_level.token_byte_values():
             self.a_lengths[self.byte_level.encode_single_token(token)] = len(token)
         self.b_bytes = [
             bytes([int(piece[3:-1], 16)]) if self.pieces.IsByte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in ((i, self.pieces.IdToPiece(i)) for i in range(self.pieces.GetPieceSize()))
         ]
-        self.b_lengths = np.array(list(map(len, self.b_bytes)))
-        self.a_names, self.b_names = _names(len(self.a_lengths), ",", "|"), _names(len(self.b_bytes), ",", ";")
-
-    def align(self, text: str | None) -> Aligned:
-        """Tokens of a text and its groups; the leading space that the piece model adds counts for both."""
-        if not text:
-            return NO_TOKENS
-        whole, pieces = f" {text}", self.pieces.encode(text, num_threads=1)
-        octets = whole.encode()
-        if b"".join(map(self.b_bytes.__getitem__, pieces)) != octets:
-            return NO_TOKENS
-        a, b = self.byte_level.encode_to_numpy(whole, disallowed_special=()).astype(np.int64), np.array(pieces, np.int64)
-        a_ends, b_ends = np.cumsum(self.a_lengths[a]).tolist(), np.cumsum(self.b_lengths[b]).tolist()
-        if a_ends[-1] != len(octets):
-            return NO_TOKENS
-        a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1), strict=True)), dict(zip(b_ends, range(1, len(b) + 1), strict=True))
-        common = sorted(a_at.keys() & b_at.keys())
-        return Aligned(a, b, *[np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at)])
-
-    def listed(self, found: Aligned) -> str:
-        """The groups as text: ids of A, a bar and ids of B, groups apart by semicolons."""
-        last_a, last_b = np.zeros(len(found.a), np.int64), np.zeros(len(found.b), np.int64)
-        last_a[found.a_ends - 1] = last_b[found.b_ends - 1] = 1
-        # a token comes after all of its own list before it, and after the groups of the other list that are complete
-        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-        words = np.empty(len(found.a) + len(found.b), object)
-        words[np.arange(len(found.a)) + np.append(0, found.b_ends)[group_a]] = self.a_names[found.a + last_a * len(self.a_lengths)]
-        words[np.arange(len(found.b)) + np.append(0, found.a_ends)[group_b + 1]] = self.b_names[found.b + last_b * len(self.b_bytes)]
-        return "".join(words.tolist())[:-1]
-
-    def links(self, found: Aligned) -> np.ndarray:
-        """One number for each pair of tokens that end together: the id of B times the size of A's vocabulary, plus the id of A."""
-        return found.b[found.b_ends - 1] * len(self.a_lengths) + found.a[found.a_ends - 1]
+        self.b_lengths = list(map(len, self.b_bytes))
+        self.space = self.pieces.PieceToId(SPACE_MARK)
+        self.words: dict[str, tuple[int, int, bytes, bytes]] = {}
+
+    def groups(self, texts: list[str]) -> Iterator[list[Group]]:
+        """Ids of A and B that cover the same bytes of each text and the space before it, group by group.
+
+        There are none if B doesn't keep the text byte by byte; A always does.
+        """
+        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1), strict=True):
+            whole, b = f" {text}", b or [self.space]
+            if b"".join(map(self.b_bytes.__getitem__, b)) != whole.encode():
+                yield []
+                continue
+            a = self.byte_level.encode_ordinary(whole)
+            a_at = dict(zip(accumulate(map(self.a_lengths.__getitem__, a)), count(1), strict=False))
+            b_at = dict(zip(accumulate(map(self.b_lengths.__getitem__, b)), count(1), strict=False))
+            found, i, j = [], 0, 0
+            for end in sorted(a_at.keys() & b_at.keys()):
+                found.append((a[i : a_at[end]], b[j : b_at[end]]))
+                i, j = a_at[end], b_at[end]
+            yield found
+
+    def _learn(self, words: list[str]) -> None:
+        size = len(self.a_lengths)
+        for word, groups in zip(words, self.groups(words), strict=True):
+            listed = "".join([f"{','.join(map(str, a))}|{','.join(map(str, b))};" for a, b in groups])
+            links = array("q", [b[-1] * size + a[-1] for a, b in groups])
+            self.words[word] = (sum([len(a) for a, _ in groups]), sum([len(b) for _, b in groups]), listed.encode(), links.tobytes())
+
+    def figures(self, texts: pa.Array) -> list[tuple[int, int, str, np.ndarray]]:
+        """Tokens of A and of B, digest of the groups, and links of each text.
+
+        A link is one number: the id of B times the size of A's vocabulary, plus the id of A.
+        """
+        found = cut_words(texts)
+        distinct = found.distinct.to_pylist()
+        self._learn([w for w in distinct if w not in self.words])
+        n_a, n_b, listed, links = zip(*map(self.words.__getitem__, distinct), strict=True) if distinct else [()] * 4
+        n_a, n_b = np.array(n_a, np.int64)[found.places], np.array(n_b, np.int64)[found.places]
+        starts = found.starts[:-1]
+        whole = np.minimum.reduceat(n_a, starts) > 0
+        rows = zip(found.order, whole.tolist(), np.add.reduceat(n_a, starts).tolist(), np.add.reduceat(n_b, starts).tolist(), found.joined(listed, "u1"), found.joined(links, "<i8"), strict=True)
+        empty = np.equal(pc.fill_null(pc.binary_length(texts), 0), 0)
+        figures = [NOTHING] * len(texts)
+        for place, kept, a, b, groups, pairs in rows:
+            if kept and not empty[place]:
+                figures[place] = (a, b, hashlib.sha256(groups[:-1]).hexdigest(), pairs)
+        shrink(self.words)
+        return figures
 
 
 @lru_cache(maxsize=1)
@@ -152,8 +157,9 @@ def aligned_groups(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in batches:
-            found = [[{"a": a, "b": b} for a, b in aligner.align(text.as_py()).groups()] for text in batch.column("text")]
+        for batch in lots(batches):
+            texts = batch.column("text").to_pylist()
+            found = [[{"a": a, "b": b} for a, b in pairs] if text else [] for text, pairs in zip(texts, aligner.groups([t or "" for t in texts]), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, groups)], ["doc_id", "groups"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -179,14 +185,12 @@ def _blocks(shared):
             found = [pa.array([v], pa.list_(pa.int64())) for v in (pairs, counts)]
             return pa.RecordBatch.from_arrays([key, *columns, *found, pa.array([places.astype("<u4").tobytes()], pa.binary())], names)
 
-        for batch in batches:
+        for batch in lots(batches):
             id_type = batch.column("doc_id").type
-            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                found = aligner.align(text.as_py())
-                digest = hashlib.sha256(aligner.listed(found).encode()).hexdigest() if len(found.a) else ""
-                rows.append((doc.as_py(), len(found.a), len(found.b), len(found.a_ends), digest))
-                links.append(aligner.links(found))
-                waiting += len(found.a_ends) + 1
+            for doc, (n_a, n_b, digest, pairs) in zip(batch.column("doc_id").to_pylist(), aligner.figures(batch.column("text")), strict=True):
+                rows.append((doc, n_a, n_b, len(pairs), digest))
+                links.append(pairs)
+                waiting += len(pairs) + 1
                 if waiting >= BLOCK:
                     yield block()
                     rows, links, waiting, number = [], [], 0, number + 1

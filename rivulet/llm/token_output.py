@@ -23,7 +23,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rivulet.llm.tables import read_table
+from rivulet.llm.words import cut_words, lots, shrink
 from rivulet.session import job_folder
 
 BLOCK = 4096
 PACK_IDS = 262_144
 #: how a byte-level tokenizer cuts a text before it merges letters
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: words whose ids a Python worker remembers, and how many of them, the first and so mostly common ones, stay when there are more
-REMEMBERED, COMMON = 600_000, 200_000
-#: texts that are encoded together
-TOGETHER = 2000
-#: where texts are cut into words first
-CUT = re.compile(r"(?<=\S) ")
 #: the letter for each byte in a byte-level vocabulary: itself where it is printable, else the next one from U+0100 on
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(0x100 + i) for i, b in enumerate(sorted({*range(256)} - _PRINTED))}
@@ -97,19 +92,9 @@ class Remembered(dict):
         self[text] = found = self.find(text)
         return found
 
-    def shrink(self) -> None:
-        """Forget the latest entries when there are too many."""
-        for text in list(islice(self, COMMON, None)) if len(self) > REMEMBERED else ():
-            del self[text]
-
 
 class WordEncoder:
-    """Encodes many texts with a byte-level BPE tokenizer, each distinct word once.
-
-    Such a tokenizer never joins a space with what stands before it, unless that is
-    white space too.  Texts are therefore cut at these spaces, and the ids of a
-    text are those of its words in turn.
-    """
+    """Encodes many texts with a byte-level BPE tokenizer, each distinct word once."""
 
     def __init__(self, tokenizer_json: str) -> None:
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -126,30 +111,18 @@ class WordEncoder:
 
         self.pieces, self.words = Remembered(merged), Remembered(encoded)
 
-    def _joined(self, cut: pa.ListArray) -> list[np.ndarray]:
-        """Ids of texts that are cut into words; each word but a text's first has lost the space before it."""
-        starts, words = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
-        first = cut.flatten().take(pa.array(starts[:-1]))
-        distinct = pa.concat_arrays([pc.binary_join_element_wise("", words.dictionary, " "), first]).to_pylist()
-        places = words.indices.to_numpy().copy()
-        places[starts[:-1]] = len(words.dictionary) + np.arange(len(first))
-        ids = pa.array(list(map(self.words.__getitem__, distinct)), pa.large_binary()).take(pa.array(places))
-        self.pieces.shrink()
-        self.words.shrink()
-        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[starts] // 4
-        return np.split(np.frombuffer(ids.buffers()[2] or b"", "<u4", ends[-1]), ends[1:-1])
-
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; null is an empty one."""
-        texts = pc.fill_null(texts, "")
-        spaced = pc.match_substring_regex(texts, r"[^!-~\p{L}\p{N}\p{P}\p{S}] ")
-        found = np.empty(len(texts), object)
-        for some, cut in ((spaced, lambda t: pa.array(map(CUT.split, t.to_pylist()), pa.list_(pa.string()))), (pc.invert(spaced), lambda t: pc.split_pattern(t, " "))):
-            places = np.flatnonzero(some.to_numpy(zero_copy_only=False))
-            if len(places):
-                for place, ids in zip(places, self._joined(cut(texts.filter(some))), strict=True):
-                    found[place] = ids
-        return found.tolist()
+        found = cut_words(texts)
+        first, starts = found.places[found.starts[:-1]], found.starts[:-1]
+        # all words but the first of a text have a space before them
+        distinct = pa.concat_arrays([pc.binary_join_element_wise("", found.distinct, " "), found.distinct.take(pa.array(first))]).to_pylist()
+        places = found.places.copy()
+        places[starts] = len(found.distinct) + np.arange(len(first))
+        ids = found._replace(places=places).joined(list(map(self.words.__getitem__, distinct)), "<u4")
+        shrink(self.pieces)
+        shrink(self.words)
+        return [i for _, i in sorted(zip(found.order, ids, strict=True), key=itemgetter(0))]
 
 
 @lru_cache(maxsize=1)
@@ -174,17 +147,15 @@ def _packs(tokenizer_json, end_id: int, bits: int):
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [c.split()[0] for c in PACKS.split(", ")])
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, TOGETHER):
-                some = batch.slice(start, TOGETHER)
-                for doc, encoded in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text")), strict=True):
-                    ids += [encoded, end]
-                    docs.append(doc)
-                    ends.append((ends[-1] if ends else 0) + len(encoded) + 1)
-                    if ends[-1] >= PACK_IDS:
-                        yield row()
-                        number, first = number + 1, first + ends[-1]
-                        ids, docs, ends = [], [], []
+        for some in lots(batches):
+            for doc, encoded in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text")), strict=True):
+                ids += [encoded, end]
+                docs.append(doc)
+                ends.append((ends[-1] if ends else 0) + len(encoded) + 1)
+                if ends[-1] >= PACK_IDS:
+                    yield row()
+                    number, first = number + 1, first + ends[-1]
+                    ids, docs, ends = [], [], []
         if docs:
             yield row()
 
@@ -205,7 +176,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             starts = [0, *row["ends"][:-1]]
-            sums = [zlib.crc32(unpack_ids(row["packed"], row["bits"], row["offsets"], a, b)) for a, b in zip(starts, row["ends"], strict=True)]
+            ids = unpack_ids(row["packed"], row["bits"], row["offsets"], 0, row["ends"][-1])
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, row["ends"], strict=True)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from rivulet.llm import chat, decontamination, licenses, mixing, near_duplicates, personal_data, quality, sharding, token_output, toxicity
+from rivulet.llm import chat, decontamination, licenses, mixing, near_duplicates, personal_data, quality, sharding, token_output, toxicity, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, copies int"
 
@@ -158,8 +158,8 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, monkeypatch):
     marks = ["ab", "Cd", "é", "ª", "水", "12", "'s", ".", ",", "!", " ", " ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u3000", "\u0301", "<|endoftext|>"]
     texts = [None, "", "don't, we'll. 12ab", *["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(4000)]]
     expected = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    monkeypatch.setattr(token_output, "REMEMBERED", 900)
-    monkeypatch.setattr(token_output, "COMMON", 300)
+    monkeypatch.setattr(words, "REMEMBERED", 900)
+    monkeypatch.setattr(words, "COMMON", 300)
     for _ in range(2):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
