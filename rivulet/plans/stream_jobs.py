@@ -123,12 +123,10 @@ def stream_static_left_join(spark: SparkSession, tables: str) -> DataFrame:
     ).parquet(out)
 
 
-def dedup_join_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Deduplicated topic messages joined to second-feed rows of the same key and 2-minute window."""
-    out, chk = common.work(spark, "dedup_join_matches")
-    left = windowed(common.readings_stream(spark, tables)).dropDuplicates(["column_1", "window"])
-    right = common.matches_stream(spark, tables).select("column_1", "joined_value", "event_time")
-    right = right.withColumnRenamed("event_time", "right_time")
+def join_deduplicated(readings: DataFrame, matches: DataFrame) -> DataFrame:
+    """The first reading of each key and 2-minute window with every row of ``matches`` of that key and window."""
+    left = windowed(readings).dropDuplicates(["column_1", "window"])
+    right = matches.select("column_1", "joined_value", F.col("event_time").alias("right_time"))
     joined = window_join(
         left.select("column_1", "column_2", "event_time", "window"),
         right,
@@ -136,8 +134,13 @@ def dedup_join_matches(spark: SparkSession, tables: str) -> DataFrame:
         right_time="right_time",
         left_windowed=True,
     )
-    cols = ["column_1", "column_2", "joined_value", "window_start", "window_end"]
-    drain(json_writer(joined.select(*cols), out, chk))
+    return joined.select("column_1", "column_2", "joined_value", "window_start", "window_end")
+
+
+def dedup_join_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated topic messages joined to second-feed rows of the same key and 2-minute window."""
+    out, chk = common.work(spark, "dedup_join_matches")
+    drain(json_writer(join_deduplicated(common.readings_stream(spark, tables), common.matches_stream(spark, tables)), out, chk))
     return read_json_result(
         spark, out, "column_1 STRING, column_2 INT, joined_value INT, window_start TIMESTAMP, window_end TIMESTAMP"
     )
