@@ -9,7 +9,6 @@ partitions, and read sink output the way the sink committed it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.operators import storage
 from rivulet.plans import common

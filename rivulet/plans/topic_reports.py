@@ -17,9 +17,7 @@ from rivulet.plans import common
 from rivulet.sources.csv_files import parse_csv_lines
 from rivulet.sources.topic import (
     decode_readings,
-    decoded_readings,
     offset_range,
-    split_bad_messages,
     to_messages,
 )
 from rivulet.functions.json_codec import encode_struct_text
@@ -227,20 +225,6 @@ def text_message_encode(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def stream_static_left_join_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """Every decoded message with its lookup value (batch form of the stream-static join)."""
-    from rivulet.operators.joins import lookup_left_join
-
-    joined = lookup_left_join(common.readings(spark, tables), common.lookup(spark, tables))
-    return joined.select("partition", "offset", "column_1", "column_2", "event_time", "joined_value")
-
-
-def malformed_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages that are not exactly one JSON object, with the reason."""
-    topic = common.topic(spark, tables, ["value", "partition", "offset"])
-    return split_bad_messages(topic)[1]
-
-
 def topic_snapshot_range(
     spark: SparkSession, tables: str, skip: int = 100, count: int = 2000
 ) -> DataFrame:

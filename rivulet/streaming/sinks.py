@@ -168,32 +168,3 @@ def start_sink(df: DataFrame, form: str = "memory", **kwargs) -> StreamingQuery:
 
 
 BATCH_COLUMN = "batch_id"
-
-
-def per_batch_writer(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    prepare=None,
-    partition_by: Sequence[str] = (),
-    mode: str = "append",
-) -> DataStreamWriter:
-    """Write each micro-batch, optionally transformed by ``prepare(batch, batch_id)``, as Parquet.
-
-    Each batch goes to its own ``batch_id=N`` folder with overwrite, so a
-    batch that is run again after a failure replaces its first attempt
-    instead of adding to it: the table holds every committed batch once.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id) if prepare else batch
-        writer = rows.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-
-    return (
-        df.writeStream.foreachBatch(write)
-        .option("checkpointLocation", _require(checkpoint, "checkpoint"))
-        .outputMode(mode)
-    )

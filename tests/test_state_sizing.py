@@ -9,6 +9,7 @@ from conftest import data_root
 from pyspark.sql import functions as F
 
 from rivulet.plans import common, state_sizing
+from rivulet.sources.topic import decoded_readings
 
 SPAN, WINDOW = 6 * 3600, 120
 
@@ -59,3 +60,25 @@ def test_inputs_of_a_span_share_one_batch(spark):
     runs = state_sizing.replay_by_span(spark, inputs, lambda s: state_sizing.parquet_writer(s[0].union(s[1]), out, chk))
     taken = [(span, [p.numInputRows for p in run.recentProgress if p.numInputRows]) for span, run in runs]
     assert taken == [(start, [3]), (start + timedelta(hours=6), [1]), (start + timedelta(hours=18), [1])]
+
+
+def test_turnover_adds_up_to_the_saved_state(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    messages = common.topic(spark, tables, ["value", "partition", "offset", "timestamp"])
+    rows = decoded_readings(messages).join(messages.select("partition", "offset", "timestamp").distinct(), ["partition", "offset"])
+    left = [tuple(r) for r in rows.select(F.unix_micros("timestamp") / 1e6, "column_1", F.unix_micros("event_time") / 1e6).collect()]
+    before, expected = set(), []
+    for span in sorted({int(a // SPAN) for a, _, _ in left}):
+        earlier = [t for a, _, t in left if a // SPAN < span and t is not None]
+        mark = max(earlier) - WINDOW if earlier else float("-inf")
+        held = {(k, t // WINDOW) for a, k, t in left if a // SPAN <= span and t is not None and (t // WINDOW + 1) * WINDOW > mark}
+        expected.append((span * SPAN, len(held - before), len(before - held), len(held)))
+        before = held
+    found = state_sizing.state_turnover(messages).select(F.unix_seconds("span_start"), "entered", "expired", "held").collect()
+    assert sorted(map(tuple, found)) == expected and sum(r["expired"] for r in found) > 0
+
+
+def test_state_rows_fall_when_windows_close(spark):
+    report = state_sizing.state_rows_per_batch(spark, os.path.join(data_root(), "sf0.001"), hours=24).orderBy("batch_id").collect()
+    assert len(report) >= 6 and sum(r["rows_removed"] for r in report) > 0
+    assert any(later["state_rows"] < r["state_rows"] for r, later in zip(report, report[1:], strict=False))
