@@ -45,6 +45,8 @@ from rivulet.llm.token_output import BYTE_LETTERS, WORDS
 from rivulet.llm.words import cut_words, lots, shrink
 
 BLOCK = 200_000
+#: bytes of text that are aligned together; what is found takes several times as much
+TOGETHER = 4_000_000
 SPACE_MARK = "▁"
 
 
@@ -116,7 +118,9 @@ class TokenAligner:
         """
         found = cut_words(texts)
         distinct = found.distinct.to_pylist()
-        self._learn([w for w in distinct if w not in self.words])
+        new = [w for w in distinct if w not in self.words]
+        for start in range(0, len(new), 10_000):
+            self._learn(new[start : start + 10_000])
         n_a, n_b, listed, links = zip(*map(self.words.__getitem__, distinct), strict=True) if distinct else [()] * 4
         n_a, n_b = np.array(n_a, np.int64)[found.places], np.array(n_b, np.int64)[found.places]
         starts = found.starts[:-1]
@@ -127,7 +131,7 @@ class TokenAligner:
         for place, kept, a, b, groups, pairs in rows:
             if kept and not empty[place]:
                 figures[place] = (a, b, hashlib.sha256(groups[:-1]).hexdigest(), pairs)
-        shrink(self.words)
+        shrink(self.words, 0.4)
         return figures
 
 
@@ -157,7 +161,7 @@ def aligned_groups(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in lots(batches):
+        for batch in lots(batches, TOGETHER):
             texts = batch.column("text").to_pylist()
             found = [[{"a": a, "b": b} for a, b in pairs] if text else [] for text, pairs in zip(texts, aligner.groups([t or "" for t in texts]), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, groups)], ["doc_id", "groups"])
@@ -185,7 +189,7 @@ def _blocks(shared):
             found = [pa.array([v], pa.list_(pa.int64())) for v in (pairs, counts)]
             return pa.RecordBatch.from_arrays([key, *columns, *found, pa.array([places.astype("<u4").tobytes()], pa.binary())], names)
 
-        for batch in lots(batches):
+        for batch in lots(batches, TOGETHER):
             id_type = batch.column("doc_id").type
             for doc, (n_a, n_b, digest, pairs) in zip(batch.column("doc_id").to_pylist(), aligner.figures(batch.column("text")), strict=True):
                 rows.append((doc, n_a, n_b, len(pairs), digest))

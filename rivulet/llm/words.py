@@ -51,16 +51,16 @@ def cut_words(texts: pa.Array) -> Words:
     return Words(order, cut.offsets.to_numpy(), words.indices.to_numpy(), words.dictionary)
 
 
-def lots(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``TOGETHER`` bytes of text."""
+def lots(batches: Iterator[pa.RecordBatch], together: int = TOGETHER) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``together`` bytes of text."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // TOGETHER, prepend=-1)).tolist()
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // together, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=False):
             yield batch.slice(start, stop - start)
 
 
-def shrink(known: dict) -> None:
-    """Forget the latest entries if there are too many."""
-    for word in list(islice(known, COMMON, None)) if len(known) > REMEMBERED else ():
+def shrink(known: dict, share: float = 1) -> None:
+    """Forget the latest entries if there are too many; ``share`` is smaller where they take more memory."""
+    for word in list(islice(known, int(COMMON * share), None)) if len(known) > REMEMBERED * share else ():
         del known[word]
