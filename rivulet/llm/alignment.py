@@ -46,7 +46,7 @@ from rivulet.llm.words import cut_words, lots, shrink
 
 BLOCK = 200_000
 #: bytes of text that are aligned together; what is found takes several times as much
-TOGETHER = 4_000_000
+TOGETHER = 6_000_000
 SPACE_MARK = "▁"
 
 
@@ -83,6 +83,7 @@ class TokenAligner:
         ]
         self.b_lengths = list(map(len, self.b_bytes))
         self.space = self.pieces.PieceToId(SPACE_MARK)
+        self.names = list(map(str, range(max(len(self.a_lengths), len(self.b_bytes)))))
         self.words: dict[str, tuple[int, int, bytes, bytes]] = {}
 
     def groups(self, texts: list[str]) -> Iterator[list[Group]]:
@@ -100,16 +101,22 @@ class TokenAligner:
             b_at = dict(zip(accumulate(map(self.b_lengths.__getitem__, b)), count(1), strict=False))
             found, i, j = [], 0, 0
             for end in sorted(a_at.keys() & b_at.keys()):
-                found.append((a[i : a_at[end]], b[j : b_at[end]]))
-                i, j = a_at[end], b_at[end]
+                k, m = a_at[end], b_at[end]
+                found.append((a[i:k], b[j:m]))
+                i, j = k, m
             yield found
 
     def _learn(self, words: list[str]) -> None:
-        size = len(self.a_lengths)
+        size, names = len(self.a_lengths), self.names
         for word, groups in zip(words, self.groups(words), strict=True):
-            listed = "".join([f"{','.join(map(str, a))}|{','.join(map(str, b))};" for a, b in groups])
-            links = array("q", [b[-1] * size + a[-1] for a, b in groups])
-            self.words[word] = (sum([len(a) for a, _ in groups]), sum([len(b) for _, b in groups]), listed.encode(), links.tobytes())
+            n_a, n_b, listed, links = 0, 0, [], []
+            for a, b in groups:
+                n_a += len(a)
+                n_b += len(b)
+                # most groups are one token of each
+                listed.append(f"{names[a[0]] if len(a) == 1 else ','.join([names[i] for i in a])}|{names[b[0]] if len(b) == 1 else ','.join([names[i] for i in b])};")
+                links.append(b[-1] * size + a[-1])
+            self.words[word] = (n_a, n_b, "".join(listed).encode(), array("q", links).tobytes())
 
     def figures(self, texts: pa.Array) -> list[tuple[int, int, str, np.ndarray]]:
         """Tokens of A and of B, digest of the groups, and links of each text.
@@ -200,6 +207,9 @@ def _blocks(shared):
                     rows, links, waiting, number = [], [], 0, number + 1
         if rows:
             yield block()
+        # the next task starts anew: most of what it needs is in its own texts, and the JVM needs the memory meanwhile
+        aligner.words.clear()
+        pa.default_memory_pool().release_unused()
 
     return align
 
