@@ -31,6 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the logarithm of the longest path, and edges never grow in number.
     """
     current, before = stored(edges.filter("a <> b").distinct(), "edges"), None
+    if current.isEmpty():
+        return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while True:
         both = current.union(current.select("b", "a"))
         larger = _linked_to_least(both, larger_only=True)

@@ -17,8 +17,12 @@ Work is spread in these steps, none of which lists all pairs of a group:
    consist mostly of such keys.  Each node uses its first ``USED`` keys.
 3. Nodes with a common key are joined by R-tree.  What stays connected by
    possible links is a cluster; nodes of a too common key are one cluster.
-4. Each text goes once to its cluster, where R-tree and sets give the links.
-   Large clusters are dealt into blocks, and every two blocks meet in a task.
+4. Clusters of more than ``LARGE`` nodes are split.  Two linked sets have one of
+   the rarest fifth of their shingles, or the next, in common; only nodes with
+   such a common shingle can be linked, and an R-tree joins them as before.
+5. Each text goes once to its cluster, where R-tree and sets give the links.
+   Clusters with very many shingles are dealt into blocks, and every two blocks
+   meet in a task.
 
 Sets are compared as 64-bit hashes.  Defined results for odd rows: a null text
 or one without words is an empty set, linked with nothing; equal rows are
@@ -44,6 +48,7 @@ WORDS = 5
 KEYS = 40
 USED = 16
 COMMON = 1000
+LARGE = 500
 LEAF = 32
 BLOCK_SHINGLES = 4_000_000
 
@@ -85,9 +90,9 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def group_counts(hashes: np.ndarray) -> np.ndarray:
-    """Number of hashes in each group; the groups are about an eighth of the hashes, a power of two."""
-    groups = 1 << max(3, min(11, int(len(hashes) // 8).bit_length()))
+def group_counts(hashes: np.ndarray, groups: int | None = None) -> np.ndarray:
+    """Number of hashes in each of ``groups``, a power of two and by default about an eighth of the hashes."""
+    groups = groups or 1 << max(3, min(11, int(len(hashes) // 8).bit_length()))
     return np.minimum(np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups), 65535).astype("<u2")
 
 
@@ -105,17 +110,22 @@ class CountTree:
         self.tops = np.array([points[leaf].max(0) for leaf in self.leaves])
         self.least = np.array([sizes[leaf].min() for leaf in self.leaves])
 
-    def near(self, i: int) -> np.ndarray:
-        """Earlier points that may be linked with point ``i``, the likeliest first."""
-        point, size = self.points[i], self.sizes[i]
-        if len(self.leaves) > 1:
-            open_ = np.flatnonzero(9 * np.minimum(self.tops, point).sum(1) >= 4 * (self.least + size))
-            rows = np.concatenate([self.leaves[k] for k in open_]) if len(open_) else np.empty(0, np.int64)
-            rows = rows[rows < i]
-        else:
-            rows = np.arange(i)
-        shared = np.minimum(self.points[rows], point).sum(1)
-        spare = 9 * shared - 4 * (self.sizes[rows] + size)
+    def latest(self, i: int) -> np.ndarray:
+        """The last points before point ``i``."""
+        return np.arange(max(0, i - LEAF), i)
+
+    def earlier(self, i: int) -> np.ndarray:
+        """Points before the latest ones, from leaves that may hold a link of point ``i``."""
+        if i <= LEAF:
+            return np.empty(0, np.int64)
+        open_ = np.flatnonzero(9 * np.minimum(self.tops, self.points[i]).sum(1) >= 4 * (self.least + self.sizes[i]))
+        rows = np.concatenate([self.leaves[k] for k in open_]) if len(open_) else np.empty(0, np.int64)
+        return rows[rows < i - LEAF]
+
+    def near(self, i: int, rows: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` that may be linked with point ``i``, the likeliest first."""
+        shared = np.minimum(self.points[rows], self.points[i]).sum(1)
+        spare = 9 * shared - 4 * (self.sizes[rows] + self.sizes[i])
         return rows[spare >= 0][np.argsort(-spare[spare >= 0], kind="stable")]
 
 
@@ -131,12 +141,15 @@ def linked_groups(sizes: np.ndarray, counts: list[np.ndarray], verify: Callable[
         own = widths[rows] == width
         tree = CountTree(sizes[rows], np.array([_folded(counts[r], width) for r in rows], np.int64))
         for i in range(1, len(rows)):
-            near = tree.near(i)
-            near = rows[near[own[near] | own[i]]]
-            while len(near := near[label[near] != label[rows[i]]]):
-                if verify is None or verify(rows[i], near[0]):
-                    label[label == label[near[0]]] = label[rows[i]]
-                near = near[1:]
+            # in a large class, a link to one of the last points leaves nearly nothing to compare with
+            for before in (tree.latest, tree.earlier):
+                apart = before(i)
+                apart = apart[(own[apart] | own[i]) & (label[rows[apart]] != label[rows[i]])]
+                near = rows[tree.near(i, apart)]
+                while len(near := near[label[near] != label[rows[i]]]):
+                    if verify is None or verify(rows[i], near[0]):
+                        label[label == label[near[0]]] = label[rows[i]]
+                    near = near[1:]
     return label
 
 
@@ -190,6 +203,41 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _edges(pairs)
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            some = batch.slice(start, 500)
+            sets = [shingles(text.as_py()) for text in some.column("text")]
+            counts = pa.array([group_counts(s, 64).tobytes() for s in sets], pa.binary())
+            keys = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([some.column("set_id"), some.column("n_shingles"), keys, counts], ["set_id", "n_shingles", "keys", "counts"])
+
+
+def _with_spread(keyed: DataFrame) -> DataFrame:
+    """``keyed`` (key, set_id) with the number ``n`` and the ``first`` of the nodes with the key; keys of one node go."""
+    spread = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first")).filter("n > 1")
+    return keyed.join(spread, "key")
+
+
+def _clusters(used: DataFrame, points: DataFrame) -> DataFrame:
+    """(node, component) of nodes that possible links connect: those with a key of ``used`` in common, compared as ``points``."""
+    near = used.filter(F.col("n") <= COMMON).join(points.select("set_id", "n_shingles", "counts"), "set_id")
+    possible = near.select("key", "set_id", "n_shingles", "counts").repartition("key").sortWithinPartitions("key").mapInArrow(_possible, "a long, b long")
+    return connected_components(possible.union(used.filter(F.col("n") > COMMON).select("set_id", "first")))
+
+
+def split_clusters(texts: DataFrame) -> DataFrame:
+    """(node, component) of the nodes in ``texts`` (set_id, n_shingles, text) that can be linked, by their rarest shingles."""
+    sets = stored(texts.mapInArrow(_all_shingles, "set_id long, n_shingles long, keys array<long>, counts binary"), "large-clusters")
+    shared = _with_spread(sets.select("set_id", "n_shingles", F.explode("keys").alias("key")))
+    shared = shared.groupBy("set_id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    # shingles of one set alone are the rarest, and link nothing
+    alone = F.col("n_shingles") - F.size("keys")
+    rarest = F.greatest(F.floor(F.col("n_shingles") / 5) + 1 - alone, F.lit(0)).cast("int")
+    used = _with_spread(shared.select("set_id", F.explode(F.slice("keys", F.lit(1), rarest)["key"]).alias("key")))
+    return _clusters(stored(used, "rare-shingles"), sets)
+
+
 def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -203,26 +251,29 @@ def near_duplicate_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     nodes = stored(sketches.filter("n_shingles > 0").drop("doc_id").dropDuplicates(["set_id"]), "shingle-sets")
 
-    keyed = nodes.select("set_id", "n_shingles", F.explode("keys").alias("key"))
-    spread = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("set_id").alias("first")).filter("n > 1")
-    shared = keyed.join(spread, "key").groupBy("set_id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("key", "n", "first"))).alias("keys"))
+    keyed = _with_spread(nodes.select("set_id", "n_shingles", F.explode("keys").alias("key")))
+    shared = keyed.groupBy("set_id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("key", "n", "first"))).alias("keys"))
     rare = F.filter("keys", lambda k: k["n"] <= COMMON)
     mostly_common = 2 * (F.size("keys") - F.size(rare)) > F.least("n_shingles", F.lit(KEYS))
     used = shared.select("set_id", F.explode(F.slice(F.when(mostly_common, F.col("keys")).otherwise(rare), 1, USED)).alias("k")).select("set_id", "k.*")
-    used = stored(used, "shared-keys")
+    clusters = stored(_clusters(stored(used, "shared-keys"), nodes), "clusters")
 
-    points = used.filter(F.col("n") <= COMMON).join(nodes.select("set_id", "n_shingles", "counts"), "set_id")
-    possible = points.select("key", "set_id", "n_shingles", "counts").repartition("key").sortWithinPartitions("key").mapInArrow(_possible, "a long, b long")
-    clusters = stored(
-        connected_components(possible.union(used.filter(F.col("n") > COMMON).select("set_id", "first"))), "clusters"
-    )
-
-    sized = clusters.join(nodes.select(F.col("set_id").alias("node"), "row", "n_shingles"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = stored(sized.join(blocks, "component").select("row", F.col("node").alias("set_id"), F.col("component").alias("cluster"), own.alias("own"), "blocks"), "cluster-members")
+    large = clusters.groupBy("component").agg((F.count("*") > LARGE).alias("large"))
+    members = clusters.join(large, "component").join(nodes.select(F.col("set_id").alias("node"), "row", "n_shingles"), "node")
+    members = stored(members.select("row", F.col("node").alias("set_id"), "n_shingles", F.col("component").alias("cluster"), "large"), "cluster-members")
     # sorted on both sides at every size, as members grow with documents; equal rows have one key, and one of them is enough
-    found = texts.select("row", "text").hint("merge").join(members, "row").dropDuplicates(["set_id"])
+    found = stored(texts.select("row", "text").hint("merge").join(members, "row").dropDuplicates(["set_id"]), "cluster-texts")
+
+    split = split_clusters(found.filter("large").select("set_id", "n_shingles", "text"))
+    parts = stored(
+        members.filter("not large").select("set_id", "n_shingles", "cluster").union(
+            members.join(split, F.col("set_id") == F.col("node")).filter("large").select("set_id", "n_shingles", "component")
+        ),
+        "cluster-parts",
+    )
+    blocks = parts.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    found = found.select("set_id", "text").join(parts.join(blocks, "cluster").select("set_id", "cluster", own.alias("own"), "blocks"), "set_id")
     met = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "text")
     links = met.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high").mapInArrow(_verified, "a long, b long")

@@ -56,6 +56,20 @@ def test_r_tree_loses_no_link():
     assert all(label[i] == label[j] for i in range(90) for j in range(i) if linked(i, j))
 
 
+def test_texts_with_a_common_passage_are_compared_only_where_rare_shingles_meet(spark):
+    passage = prose(5, 60)
+    texts = {i: [*passage, *prose(100 + i, 40)] for i in range(40)}
+    texts[40] = [*texts[7][:-1], "changed"]
+    rows = [(i, len(near_duplicates.shingles(" ".join(t))), " ".join(t)) for i, t in texts.items()]
+    found = near_duplicates.split_clusters(spark.createDataFrame(rows, "set_id long, n_shingles long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(7, 7), (40, 7)]
+
+
+def test_large_clusters_keep_their_links(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGE", 1)
+    test_near_duplicates_form_classes(documents)
+
+
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, documents, tables):
     for rows in (documents, documents.limit(0)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
