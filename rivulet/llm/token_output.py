@@ -158,6 +158,8 @@ def _packs(tokenizer_json, end_id: int, bits: int):
                     ids, docs, ends = [], [], []
         if docs:
             yield row()
+        # an idle worker keeps its words, but not the memory of the texts
+        pa.default_memory_pool().release_unused()
 
     return pack
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: bytes of text that are worked on together, if not a single text has more
-TOGETHER = 32_000_000
+TOGETHER = 16_000_000
 #: words that a Python worker remembers, and how many of them, the first and so mostly common ones, stay when there are more
 REMEMBERED, COMMON = 600_000, 200_000
 #: a space that texts are cut at
