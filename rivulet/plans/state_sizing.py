@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rivulet.operators.dedup import dedup_per_window
 from rivulet.plans import common
 from rivulet.plans.stream_jobs import DEDUP_COLUMNS, join_deduplicated
-from rivulet.session import table_path
+from rivulet.session import one_state_partition_per_core, table_path
 from rivulet.sources.csv_files import parse_csv_lines
 from rivulet.sources.tables import read_table
 from rivulet.sources.topic import decoded_readings
@@ -57,7 +57,9 @@ def replay_by_span(
         start, end = (F.timestamp_seconds(F.lit(n * size)) for n in (span, span + 1))
         for (rows, arrival), folder in zip(inputs, folders, strict=True):
             rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)).write.mode("append").parquet(folder)
-        yield datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=span * size), drain(query(streams))
+        with one_state_partition_per_core(spark):
+            run = drain(query(streams))
+        yield datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=span * size), run
 
 
 def first_batch(run: StreamingQuery) -> dict:
