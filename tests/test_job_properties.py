@@ -11,12 +11,14 @@ import datetime as dt
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from rivulet.plans import storage_reports as sr
 from rivulet.plans import stream_jobs as sj
 from rivulet.plans import topic_reports as tr
+from rivulet.session import shared_root
 
 from compare import duck, norm
 
@@ -75,6 +77,20 @@ def test_stream_join_equals_batch_join_and_fanout_sums(spark, tables):
     assert matches == fanout
 
 
+def test_stream_join_keeps_one_state_store_per_core(spark, tables):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        sj.stream_stream_window_join(spark, tables)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    newest = max(Path(shared_root(spark).removeprefix("file:")).glob("stream_stream_window_join-*"), key=lambda p: p.stat().st_mtime)
+    partitions = [p for p in (newest / "chk/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert not [store for p in partitions for store in p.glob("left-*")]  # the folders of separate stores
+
+
 def test_approx_distinct_within_five_percent(spark, tables):
     exact = dict(duck(tables).execute(
         tr.DECODED_TOPIC_SQL
