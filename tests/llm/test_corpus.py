@@ -209,6 +209,18 @@ def test_personal_data_without_its_usual_marks(spark):
     assert all(len(r["spans"]) == (r["doc_id"] % 5 != 4) for r in found)
 
 
+def test_personal_data_is_learned_from_every_document(spark, monkeypatch):
+    read = []
+
+    def counted(some):
+        read.append(some.count())
+        return spark.createDataFrame([], "doc_id long, label double, features array<double>")
+
+    monkeypatch.setattr(personal_data, "_examples", counted)
+    assert personal_data.fit_candidates(spark.range(30_000).selectExpr("id AS doc_id", "'a word' AS text")) is None
+    assert read == [30_000]
+
+
 def test_toxicity_on_held_out_texts():
     texts = [" ".join([*prose(i, 60), *(["vile"] * 3 if i % 4 == 0 else [])]) for i in range(200)]
     labels = [int(i % 4 == 0) for i in range(200)]
