@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rivulet.plans.storage_reports import folder_tree_usage
+from rivulet.sources import files
 
 
 def test_every_path_has_its_size(spark, tmp_path):
@@ -30,3 +31,22 @@ def test_an_empty_folder_gives_no_rows_and_a_missing_one_an_error(spark, tmp_pat
     assert folder_tree_usage(spark, str(tmp_path)).count() == 0
     with pytest.raises(Exception, match="missing"):
         folder_tree_usage(spark, str(tmp_path / "missing"))
+
+
+def test_tasks_list_a_mounted_folder(spark, tmp_path, monkeypatch):
+    (tmp_path / "a/b").mkdir(parents=True)
+    for name in ("a/part", "a/.part.crc", "a/b/x"):
+        (tmp_path / name).write_text("ab")
+    (tmp_path / "a/nothing").symlink_to(tmp_path / "gone")
+    by_client = sorted(files._entries(spark, str(tmp_path)))
+    monkeypatch.setattr(files, "_entries", None)
+    by_tasks = sorted(tuple(r) for r in files.file_metadata(spark, f"file://{tmp_path}").collect())
+    assert by_tasks == by_client == [("a", "dir", None), ("a/b", "dir", None), ("a/b/x", "file", 2), ("a/part", "file", 2)]
+
+
+def test_a_folder_on_other_storage_has_the_same_sizes(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/x").write_text("ab")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tree.link./data", f"file://{tmp_path}")
+    rows = sorted(tuple(r) for r in folder_tree_usage(spark, "viewfs://tree/data").collect())
+    assert rows == [("a", "dir", 2, 1), ("a/x", "file", 2, 1)]
