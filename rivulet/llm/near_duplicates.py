@@ -20,6 +20,7 @@ Work is spread in these steps, none of which lists all pairs of a group:
 4. Clusters of more than ``LARGE`` nodes are split.  Two linked sets have one of
    the rarest fifth of their shingles, or the next, in common; only nodes with
    such a common shingle can be linked, and an R-tree joins them as before.
+   Rarity comes from a table of fixed size, so other shingles stay in their task.
 5. Each text goes once to its cluster, where R-tree and sets give the links.
    Clusters with very many shingles are dealt into blocks, and every two blocks
    meet in a task.
@@ -51,6 +52,7 @@ COMMON = 1000
 LARGE = 500
 LEAF = 32
 BLOCK_SHINGLES = 4_000_000
+PLACES, PARTS = 1 << 20, 64
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -203,14 +205,44 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _edges(pairs)
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(44)).astype(np.int64)
+
+
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(PLACES, "<u4")
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            some = batch.slice(start, 500)
-            sets = [shingles(text.as_py()) for text in some.column("text")]
-            counts = pa.array([group_counts(s, 64).tobytes() for s in sets], pa.binary())
-            keys = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([some.column("set_id"), some.column("n_shingles"), keys, counts], ["set_id", "n_shingles", "keys", "counts"])
+        for text in batch.column("text"):
+            np.add.at(counts, _places(shingles(text.as_py())), 1)
+    if counts.any():
+        parts = [part.tobytes() for part in np.split(counts, PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    total = np.zeros(PLACES // PARTS, "<u4")
+    for counts in table.column("counts"):
+        total += np.frombuffer(counts.as_py(), "<u4")
+    return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` fall on each of ``PLACES`` places; a shingle is at most as frequent as its place."""
+    parts = texts.select("text").mapInArrow(_text_counts, "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, counts binary")
+    counts = np.zeros((PARTS, PLACES // PARTS), "<u4")
+    for row in parts.collect():
+        counts[row["part"]] = np.frombuffer(row["counts"], "<u4")
+    return counts.reshape(-1)
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The fifth of a set, and one more, that is rarest by ``counts``, without those that no other set has.
+
+    Two linked sets have one of these in common, as all sets are put in the same order.
+    """
+    frequency = counts[_places(hashes)]
+    first = np.argsort(frequency, kind="stable")[: len(hashes) // 5 + 1]
+    return hashes[first[frequency[first] > 1]]
 
 
 def _with_spread(keyed: DataFrame) -> DataFrame:
@@ -228,13 +260,20 @@ def _clusters(used: DataFrame, points: DataFrame) -> DataFrame:
 
 def split_clusters(texts: DataFrame) -> DataFrame:
     """(node, component) of the nodes in ``texts`` (set_id, n_shingles, text) that can be linked, by their rarest shingles."""
-    sets = stored(texts.mapInArrow(_all_shingles, "set_id long, n_shingles long, keys array<long>, counts binary"), "large-clusters")
-    shared = _with_spread(sets.select("set_id", "n_shingles", F.explode("keys").alias("key")))
-    shared = shared.groupBy("set_id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
-    # shingles of one set alone are the rarest, and link nothing
-    alone = F.col("n_shingles") - F.size("keys")
-    rarest = F.greatest(F.floor(F.col("n_shingles") / 5) + 1 - alone, F.lit(0)).cast("int")
-    used = _with_spread(shared.select("set_id", F.explode(F.slice("keys", F.lit(1), rarest)["key"]).alias("key")))
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+
+    def rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, points = [], []
+            for text in batch.column("text"):
+                found = shingles(text.as_py())
+                keys.append(rarest(found, counts.value).view(np.int64))
+                points.append(group_counts(found, 64).tobytes())
+            columns = [batch.column("set_id"), batch.column("n_shingles"), pa.array(keys, pa.list_(pa.int64())), pa.array(points, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n_shingles", "keys", "counts"])
+
+    sets = stored(texts.mapInArrow(rare_shingles, "set_id long, n_shingles long, keys array<long>, counts binary"), "large-clusters")
+    used = _with_spread(sets.select("set_id", F.explode("keys").alias("key")))
     return _clusters(stored(used, "rare-shingles"), sets)
 
 

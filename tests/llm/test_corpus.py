@@ -65,6 +65,27 @@ def test_texts_with_a_common_passage_are_compared_only_where_rare_shingles_meet(
     assert sorted(map(tuple, found.collect())) == [(7, 7), (40, 7)]
 
 
+def test_large_clusters_are_split_by_few_shingles_of_each_text(spark, monkeypatch):
+    frames, store = {}, near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda frame, label: frames.setdefault(label, store(frame, label)))
+    passage = prose(5, 60)
+    texts = [" ".join([*passage, *prose(100 + i // 2, 40), str(i)]) for i in range(40)]
+    rows = [(i, len(near_duplicates.shingles(t)), t) for i, t in enumerate(texts)]
+    found = near_duplicates.split_clusters(spark.createDataFrame(rows, "set_id long, n_shingles long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, i - i % 2) for i in range(40)]
+    assert all(0 < len(r["keys"]) <= r["n_shingles"] // 5 + 1 for r in frames["large-clusters"].collect())
+
+
+def test_linked_sets_share_a_rarest_shingle():
+    draw = np.random.default_rng(6)
+    common = draw.integers(0, 2**63, 100, np.uint64) * np.uint64(2)
+    for size in range(1, 100):
+        both, more = common[:size], draw.integers(0, 2**63, size // 4, np.uint64)
+        a, b = np.unique(both), np.unique(np.concatenate([both, more]))
+        counts = draw.integers(2, 9, near_duplicates.PLACES)
+        assert len(np.intersect1d(near_duplicates.rarest(a, counts), near_duplicates.rarest(b, counts)))
+
+
 def test_large_clusters_keep_their_links(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LARGE", 1)
     test_near_duplicates_form_classes(documents)
